@@ -59,7 +59,7 @@ def duck(data_dir: str, sql: str) -> list[tuple]:
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return [tuple(r) for r in con.execute(sql).fetchall()]
+    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
 def _norm(v):
