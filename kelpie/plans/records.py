@@ -13,10 +13,11 @@ whole in the corrupt-record column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.types import StructType
 
+from kelpie.functions.json import with_json_fields
 from kelpie.functions.text import has_piece, piece, split_fields, strict_int, strict_long
 from kelpie.operators.joins import bounded_broadcast
 from kelpie.plans.duck import SPACE, TAB, signed_digits_sql, split_sql
@@ -65,24 +66,12 @@ def decode_json_objects(lines: DataFrame, schema: StructType | str, column: str
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    src = F.col(column)
-    staged = lines.where(src != F.lit("")).select(src.alias("_line"), F.try_parse_json(src).alias("_v"))
-    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
-    staged = staged.select("_line", "_v", is_object.alias("_obj"))
-    cols: list[Column] = []
-    for field in schema.fields:
-        path = "$['" + field.name.replace("'", "\\'") + "']"
-        if isinstance(field.dataType, IntegralType):
-            raw = F.try_variant_get("_v", path, "variant")
-            value = F.when(F.schema_of_variant(raw).isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
-                           F.try_variant_get("_v", path, field.dataType.simpleString()))
-        elif isinstance(field.dataType, StringType):
-            value = F.try_variant_get("_v", path, "string")
-        else:
-            value = F.try_variant_get("_v", path, field.dataType.simpleString())
-        cols.append(F.when(F.col("_obj"), value).cast(field.dataType).alias(field.name))
-    cols.append(F.when(~F.col("_obj"), F.col("_line")).alias(corrupt_column))
-    return staged.select(*cols)
+    src = lines.where(F.col(column) != F.lit(""))
+    decoded = with_json_fields(src, column, schema)
+    return decoded.select(
+        *[f.name for f in schema.fields],
+        F.when(~F.col("_is_object"), F.col(column)).alias(corrupt_column),
+    )
 
 
 # ---------------------------------------------------------------- jobs
