@@ -8,6 +8,8 @@ from kelpie.functions.text import (
     strict_int,
     strict_long,
     has_piece,
+    nth_piece,
+    piece_count,
 )
 
 __all__ = [
@@ -18,4 +20,6 @@ __all__ = [
     "strict_int",
     "strict_long",
     "has_piece",
+    "nth_piece",
+    "piece_count",
 ]

@@ -51,6 +51,27 @@ def split_fields(c: Column | str, sep: str) -> Column:
     )
 
 
+def piece_count(c: Column | str, sep: str) -> Column:
+    """Number of pieces ``split_fields(c, sep)`` would give, without building the array.
+
+    After trailing separators are trimmed, the pieces are one more than the
+    separators left; an empty string has one piece, a string made only of
+    separators none.  Only character scans: no regex, no array.
+    """
+    c = _col(c)
+    trimmed = F.rtrim(c, F.lit(sep))
+    seps = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(sep), F.lit("")))
+    return F.when(c == F.lit(""), F.lit(1)).when(trimmed == F.lit(""), F.lit(0)).otherwise(seps + 1)
+
+
+def nth_piece(c: Column | str, sep: str, i: int) -> Column:
+    """The 1-based piece ``i`` of ``c`` split on ``sep``, or null when absent."""
+    c = _col(c)
+    trimmed = F.rtrim(c, F.lit(sep))
+    value = F.substring_index(F.substring_index(trimmed, sep, i), sep, -1) if i > 1 else F.substring_index(trimmed, sep, 1)
+    return F.when(piece_count(c, sep) >= F.lit(i), value)
+
+
 def piece(arr: Column, i: int) -> Column:
     """The 1-based piece ``i`` of a split array, or null when it is absent."""
     return F.get(arr, i - 1)

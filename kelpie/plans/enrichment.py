@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelpie.functions.text import blank, has_piece, normalize_nulls, piece, split_fields
+from kelpie.functions.text import blank, normalize_nulls, nth_piece, piece_count
 from kelpie.operators.joins import bounded_broadcast
 from kelpie.plans.duck import TAB, split_sql
 from kelpie.report import JobReport, observe_into
@@ -35,16 +35,15 @@ FACT_COLUMNS = ["aid", "pkgname", "uptime", "type", "country", "gpcategory"]
 
 def dictionary_entries(lines: DataFrame, report: JobReport | None = None) -> DataFrame:
     """Well-formed ``line_no, code, name`` rows of raw dictionary lines."""
-    parts = split_fields(F.col("value"), "\t")
-    staged = lines.select("line_no", parts.alias("_p"))
+    v = F.col("value")
+    staged = lines.select("line_no", (piece_count(v, "\t") >= 2).alias("_ok"),
+                          nth_piece(v, "\t", 1).alias("code"), nth_piece(v, "\t", 2).alias("name"))
     staged = observe_into(
         staged, report, "dictionary",
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(~has_piece(F.col("_p"), 2)).alias("malformed"),
-    )
-    return staged.where(has_piece(F.col("_p"), 2)).select(
-        "line_no", piece(F.col("_p"), 1).alias("code"), piece(F.col("_p"), 2).alias("name")
+        F.count_if(~F.col("_ok")).alias("malformed"),
     )
+    return staged.where("_ok").select("line_no", "code", "name")
 
 
 def build_dictionary(lines: DataFrame, report: JobReport | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelpie.functions.text import piece, split_fields, strict_int
+from kelpie.functions.text import nth_piece, strict_int
 from kelpie.operators import offsets
 from kelpie.operators.joins import keep_listed
 from kelpie.plans.duck import UNDERSCORE, signed_digits_sql, split_sql
@@ -42,7 +42,7 @@ def parity_route(data: F.Column) -> F.Column:
     The number is piece 2 of ``data`` split on '_' and must be an optional
     sign and digits within 32 bits; negative numbers route by parity too.
     """
-    n = strict_int(piece(split_fields(data, "_"), 2))
+    n = strict_int(nth_piece(data, "_", 2))
     return F.pmod(n, F.lit(2)).cast("int")
 
 

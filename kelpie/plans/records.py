@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kelpie.functions.json import with_json_fields
-from kelpie.functions.text import has_piece, piece, split_fields, strict_int, strict_long
+from kelpie.functions.text import nth_piece, piece_count, strict_int, strict_long
 from kelpie.operators.joins import bounded_broadcast
 from kelpie.plans.duck import SPACE, TAB, signed_digits_sql, split_sql
 from kelpie.plans.enrichment import build_dictionary
@@ -32,18 +32,16 @@ RECORD_COLUMNS = ["country", "gpcategory", "pkgname", "num"]
 
 def parse_record_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     """Records plus ``line`` and ``reason`` ('fields' or 'num'; null when well formed)."""
-    parts = split_fields(F.col(column), "\t")
-    staged = lines.select(F.col(column).alias("line"), parts.alias("_p"))
-    num = strict_long(piece(F.col("_p"), 4))
-    staged = staged.select(
-        "line",
-        piece(F.col("_p"), 1).alias("country"),
-        piece(F.col("_p"), 2).alias("gpcategory"),
-        piece(F.col("_p"), 3).alias("pkgname"),
+    line = F.col(column)
+    num = strict_long(nth_piece(line, "\t", 4))
+    return lines.select(
+        line.alias("line"),
+        nth_piece(line, "\t", 1).alias("country"),
+        nth_piece(line, "\t", 2).alias("gpcategory"),
+        nth_piece(line, "\t", 3).alias("pkgname"),
         num.alias("num"),
-        F.when(~has_piece(F.col("_p"), 4), F.lit("fields")).when(num.isNull(), F.lit("num")).alias("reason"),
+        F.when(piece_count(line, "\t") < 4, F.lit("fields")).when(num.isNull(), F.lit("num")).alias("reason"),
     )
-    return staged
 
 
 def split_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -139,12 +137,11 @@ def app_json_country_report(spark: SparkSession, data_dir: str, output: str | No
 
 def parse_word_pairs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """'word number' lines to ``word, num INT`` and malformed ``line, reason``."""
-    parts = split_fields(F.col("value"), " ")
-    staged = lines.select(F.col("value").alias("line"), parts.alias("_p"))
-    num = strict_int(piece(F.col("_p"), 2))
-    staged = staged.select(
-        "line", piece(F.col("_p"), 1).alias("word"), num.alias("num"),
-        F.when(~has_piece(F.col("_p"), 2), F.lit("fields")).when(num.isNull(), F.lit("num")).alias("reason"),
+    line = F.col("value")
+    num = strict_int(nth_piece(line, " ", 2))
+    staged = lines.select(
+        line.alias("line"), nth_piece(line, " ", 1).alias("word"), num.alias("num"),
+        F.when(piece_count(line, " ") < 2, F.lit("fields")).when(num.isNull(), F.lit("num")).alias("reason"),
     )
     good = staged.where(F.col("reason").isNull()).select("word", "num")
     bad = staged.where(F.col("reason").isNotNull()).select("line", "reason")

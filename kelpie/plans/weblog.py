@@ -21,53 +21,78 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kelpie.functions.text import has_piece, piece, split_fields
 from kelpie.plans.duck import SLASH, SPACE, split_sql
 from kelpie.report import JobReport, observe_into
 from kelpie.sources.files import json_sink, text_sink
 from kelpie.tables import read_table
 
 
-def parse_with_reason(lines: DataFrame, column: str = "value") -> DataFrame:
-    """Add ``ip, app, page`` and ``reason`` (null for a well-formed line).
+# Line shapes, as Java regular expressions searched from the start of the
+# line.  A line splits on single spaces into pieces (trailing empty pieces
+# dropped) and its second piece, the path, splits on '/'.  A piece exists
+# when a non-separator character follows the separators before it:
+#   path: a non-space after the first space;
+#   app:  a non-'/' (within the path) after the path's first '/';
+#   page: a non-'/' (within the path) after the path's second '/'.
+HAS_PATH = r"^[^ ]* +[^ ]"
+HAS_APP = r"^[^ ]* [^ /]*/[^ ]*[^ /]"
+WELL_FORMED = r"^[^ ]* [^ /]*/[^ /]*/[^ ]*[^ /]"
 
-    ``reason`` is the first missing piece: 'ip', 'path', 'app' or 'page'.
-    """
-    parts = split_fields(F.col(column), " ")
-    staged = lines.select(F.col(column).alias("line"), parts.alias("_parts"))
-    segs = split_fields(piece(F.col("_parts"), 2), "/")
-    staged = staged.select("line", "_parts", segs.alias("_segs"))
-    reason = (
-        F.when(~has_piece(F.col("_parts"), 1), F.lit("ip"))
-        .when(~has_piece(F.col("_parts"), 2), F.lit("path"))
-        .when(~has_piece(F.col("_segs"), 2), F.lit("app"))
-        .when(~has_piece(F.col("_segs"), 3), F.lit("page"))
+
+def well_formed(line: F.Column) -> F.Column:
+    """True when the line has an ip, a path, and an app and a page in the path."""
+    return line.rlike(WELL_FORMED)
+
+
+def malformed_reason(line: F.Column) -> F.Column:
+    """The first missing piece of a line: 'ip', 'path', 'app' or 'page' (null if none)."""
+    has_ip = (line == F.lit("")) | line.rlike("[^ ]")
+    return (
+        F.when(~has_ip, F.lit("ip"))
+        .when(~line.rlike(HAS_PATH), F.lit("path"))
+        .when(~line.rlike(HAS_APP), F.lit("app"))
+        .when(~well_formed(line), F.lit("page"))
     )
-    return staged.select(
-        "line",
-        piece(F.col("_parts"), 1).alias("ip"),
-        piece(F.col("_segs"), 2).alias("app"),
-        piece(F.col("_segs"), 3).alias("page"),
-        reason.alias("reason"),
+
+
+def fields(line: F.Column) -> list[F.Column]:
+    """``ip, app, page`` of a well-formed line (pieces 1, and 2 and 3 of piece 2)."""
+    path = F.substring_index(F.substring_index(line, " ", 2), " ", -1)
+    return [
+        F.substring_index(line, " ", 1).alias("ip"),
+        F.substring_index(F.substring_index(path, "/", 2), "/", -1).alias("app"),
+        F.substring_index(F.substring_index(path, "/", 3), "/", -1).alias("page"),
+    ]
+
+
+def parse_with_reason(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Add ``ip, app, page`` (null unless well formed) and ``reason`` to each line."""
+    line = F.col(column)
+    ok = well_formed(line)
+    return lines.select(
+        line.alias("line"),
+        *[F.when(ok, f).alias(name) for f, name in zip(fields(line), ["ip", "app", "page"])],
+        malformed_reason(line).alias("reason"),
     )
 
 
 def split_access_log(lines: DataFrame, column: str = "value") -> tuple[DataFrame, DataFrame]:
     """Parsed rows ``(ip, app, page)`` and malformed rows ``(line, reason)``."""
-    staged = parse_with_reason(lines, column)
-    parsed = staged.where(F.col("reason").isNull()).select("ip", "app", "page")
-    rejected = staged.where(F.col("reason").isNotNull()).select("line", "reason")
+    line = F.col(column)
+    parsed = lines.where(well_formed(line)).select(*fields(line))
+    rejected = lines.where(~well_formed(line)).select(line.alias("line"), malformed_reason(line).alias("reason"))
     return parsed, rejected
 
 
 def _parsed_counted(lines: DataFrame, report: JobReport | None, name: str) -> DataFrame:
-    staged = parse_with_reason(lines)
-    staged = observe_into(
-        staged, report, name,
+    line = F.col("value")
+    flagged = lines.select(line, well_formed(line).alias("_ok"))
+    flagged = observe_into(
+        flagged, report, name,
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("reason").isNotNull()).alias("malformed"),
+        F.count_if(~F.col("_ok")).alias("malformed"),
     )
-    return staged.where(F.col("reason").isNull()).select("ip", "app", "page")
+    return flagged.where("_ok").select(*fields(line))
 
 
 def page_views(parsed: DataFrame) -> DataFrame:

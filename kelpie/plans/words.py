@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelpie.functions.text import has_piece, piece, split_fields, strict_int
+from kelpie.functions.text import nth_piece, piece_count, strict_int
 from kelpie.operators.aggregates import cached_count, tokenize, word_count
 from kelpie.operators.ordering import (
     partition_profile,
@@ -85,11 +85,10 @@ def cached_token_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tuple_rows(lines: DataFrame, body: F.Column, keep: F.Column, label: str,
                 report: JobReport | None, name: str) -> DataFrame:
     kept = lines.where(keep).select(F.col("value").alias("line"), body.alias(label))
-    parts = split_fields(F.col(label), ",")
-    staged = kept.select("line", label, parts.alias("_p"))
-    num = strict_int(piece(F.col("_p"), 2))
-    staged = staged.select("line", label, piece(F.col("_p"), 1).alias("word"), num.alias("num"),
-                           (has_piece(F.col("_p"), 2) & num.isNotNull()).alias("_ok"))
+    b = F.col(label)
+    num = strict_int(nth_piece(b, ",", 2))
+    staged = kept.select("line", label, nth_piece(b, ",", 1).alias("word"), num.alias("num"),
+                         ((piece_count(b, ",") >= 2) & num.isNotNull()).alias("_ok"))
     staged = observe_into(staged, report, name, F.count(F.lit(1)).alias("kept"),
                           F.count_if(~F.col("_ok")).alias("malformed"))
     return staged.where("_ok")
