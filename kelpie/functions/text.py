@@ -107,6 +107,21 @@ def normalize_nulls(c: Column | str) -> Column:
     return F.nullif(F.nullif(s, F.lit("")), F.lit("null"))
 
 
+def blank_value(c: Column | str, data_type) -> Column:
+    """Blankness by column type: null, whitespace-or-control-only text, or an empty array or map.
+
+    Values of other types are blank only when null.
+    """
+    from pyspark.sql.types import ArrayType, MapType, StringType
+
+    c = _col(c)
+    if isinstance(data_type, StringType):
+        return blank(c)
+    if isinstance(data_type, (ArrayType, MapType)):
+        return c.isNull() | (F.size(c) == F.lit(0))
+    return c.isNull()
+
+
 def blank(c: Column | str) -> Column:
     """True for null or text made only of U+0000..U+0020 (never null)."""
     c = _col(c)

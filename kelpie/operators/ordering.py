@@ -32,7 +32,12 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "pos")
     within the partition; per-partition sizes (one row per partition) give
     each partition's starting offset, which is broadcast back.
     """
-    tagged = df.orderBy(*order).select(
+    # A row id as the last sort key lets the range partitioner split a run
+    # of equal keys (one repeated line may be a large share of the input)
+    # across partitions; equal rows are interchangeable, so positions keep
+    # their meaning.
+    tie = F.monotonically_increasing_id()
+    tagged = df.withColumn("_tie", tie).orderBy(*order, F.col("_tie")).drop("_tie").select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row_id"),

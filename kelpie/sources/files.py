@@ -22,6 +22,24 @@ def text_scan(spark: SparkSession, path: str, min_partitions: int | None = None)
     return ensure_partitions(df, min_partitions)
 
 
+def collection_source(spark: SparkSession, rows=None, lo: int | None = None, hi: int | None = None,
+                      partitions: int | None = None, schema: str | None = None) -> DataFrame:
+    """Distribute a driver-side list, or the inclusive integer range ``lo..hi``.
+
+    Meant for parameters and small literal inputs; ranges are generated on
+    the executors (``spark.range``), never materialised on the driver.
+    """
+    if lo is not None and hi is not None:
+        return spark.range(lo, hi + 1, 1, partitions).withColumnRenamed("id", "value")
+    df = spark.createDataFrame(rows or [], schema)
+    return df.repartition(partitions) if partitions else df
+
+
+def foreach_sink(df: DataFrame, fn) -> None:
+    """Run ``fn(rows_iterator)`` once per partition on the executors (a side effect)."""
+    df.foreachPartition(fn)
+
+
 def ensure_partitions(df: DataFrame, min_partitions: int | None) -> DataFrame:
     """Repartition (round robin) only when fewer than ``min_partitions``."""
     if min_partitions and df.rdd.getNumPartitions() < min_partitions:

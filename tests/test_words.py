@@ -78,3 +78,15 @@ def test_secondary_small(spark, tmp_path):
     assert sorted(strict) == [(1, "(b,9)"), (2, "(b,10)"), (3, "(a,2)")]
     loose = [(r.pos, r.body) for r in words.secondary_sort_loose_report(spark, str(tmp_path)).collect()]
     assert sorted(loose) == [(1, "b,9"), (2, "b,10"), (3, "a,2"), (4, "(c,1")]
+
+
+def test_global_position_hot_key_spreads(spark):
+    # One key holding most rows still gets numbered 1..n and is split over partitions.
+    df = spark.range(0, 4000).select(F.when(F.col("id") % 10 == 0, F.col("id").cast("string")).otherwise(F.lit("hot")).alias("w"))
+    df = df.repartition(8)
+    got = with_global_position(df, [F.col("w").asc()])
+    tagged = got.select("pos", "w", F.spark_partition_id().alias("p")).collect()
+    assert sorted(r.pos for r in tagged) == list(range(1, 4001))
+    assert len({r.p for r in tagged if r.w == "hot"}) > 1
+    by_pos = sorted(tagged, key=lambda r: r.pos)
+    assert [r.w for r in by_pos] == sorted(r.w for r in tagged)
