@@ -84,8 +84,13 @@ def test_global_position_hot_key_spreads(spark):
     # One key holding most rows still gets numbered 1..n and is split over partitions.
     df = spark.range(0, 4000).select(F.when(F.col("id") % 10 == 0, F.col("id").cast("string")).otherwise(F.lit("hot")).alias("w"))
     df = df.repartition(8)
-    got = with_global_position(df, [F.col("w").asc()])
-    tagged = got.select("pos", "w", F.spark_partition_id().alias("p")).collect()
+    # Small test data would otherwise be coalesced into one partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = with_global_position(df, [F.col("w").asc()])
+        tagged = got.select("pos", "w", F.spark_partition_id().alias("p")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sorted(r.pos for r in tagged) == list(range(1, 4001))
     assert len({r.p for r in tagged if r.w == "hot"}) > 1
     by_pos = sorted(tagged, key=lambda r: r.pos)
