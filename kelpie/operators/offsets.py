@@ -133,6 +133,16 @@ def reconciled_starts(summary: DataFrame, saved: DataFrame, group: str, topic: s
                        "end_offset", _skipped(F.col("saved_offset"), F.col("earliest_offset")).alias("skipped"))
 
 
+def expired_positions(starts: DataFrame) -> DataFrame:
+    """Rows of a start table whose saved position lies below the earliest retained offset.
+
+    ``skipped`` is the number of offsets the group can no longer read there.
+    """
+    return starts.where(F.col("saved_offset") < F.col("earliest_offset")).select(
+        "topic", "part_id", "saved_offset", "earliest_offset",
+        (F.col("earliest_offset") - F.col("saved_offset")).alias("skipped"))
+
+
 def vanished_partitions(summary: DataFrame, saved: DataFrame, group: str, topic: str) -> DataFrame:
     """Saved partitions of the group and topic that the log no longer holds."""
     return topic_positions(saved, group, topic).join(summary.select("topic", "part_id"), ["topic", "part_id"], "left_anti")

@@ -19,6 +19,7 @@ from kelpie.sources.messages import (
     MESSAGE_COLUMNS,
     kafka_rows,
     kafka_sink,
+    kafka_stream_sink,
     payload_decode,
     payload_encode,
     read_message_log,
@@ -109,16 +110,26 @@ def assigned_partitions_read(spark: SparkSession, data_dir: str,
     return keep_listed(log, listed, ["topic", "part_id"]).select(*MESSAGE_COLUMNS)
 
 
+def keyless_messages(lines: DataFrame, topic: str, column: str = "value") -> DataFrame:
+    """``topic, msg_key, value``: one keyless message per line, the line unchanged."""
+    return lines.select(F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("msg_key"),
+                        F.col(column).alias("value"))
+
+
 def publish_word_messages(spark: SparkSession, data_dir: str, topic: str = "words_out",
                           servers: str | None = None) -> DataFrame:
     """Every text line as a keyless message for ``topic`` (published when ``servers`` is given)."""
-    lines = read_table(spark, data_dir, "word_lines")
-    out = lines.select(F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("msg_key"), "value")
+    out = keyless_messages(read_table(spark, data_dir, "word_lines"), topic)
     if servers:
         kafka_sink(kafka_rows(out, value="value"), servers)
     return out
 
 
+def publish_line_stream(stream: DataFrame, topic: str, servers: str, checkpoint: str):
+    """Publish a stream of lines as keyless messages; returns the running query."""
+    return kafka_stream_sink(kafka_rows(keyless_messages(stream, topic), value="value"), servers, checkpoint)
+
+
 # ------------------------------------------------------- DuckDB statements
 
 PARTITION_SUMMARY_SQL = """

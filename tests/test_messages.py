@@ -79,3 +79,16 @@ def test_publish(spark, sf_mid):
 
 def test_starting_offsets_json():
     assert starting_offsets_json([("t", 1, 5), ("t", 0, 3)]) == '{"t": {"0": 3, "1": 5}}'
+
+
+def test_expired_positions(spark, sf_mid):
+    from kelpie.plans.messages import _log, _saved
+
+    summary = offsets.partition_summary(_log(spark, sf_mid))
+    starts = offsets.resume_starts(summary, _saved(spark, sf_mid), "grp_report", "words")
+    got = {(r.topic, r.part_id): r.skipped for r in offsets.expired_positions(starts).collect()}
+    expected = duck(sf_mid, """
+        SELECT m.topic, m.part_id, min(m.msg_offset) - s.until_offset FROM messages m JOIN saved_offsets s
+        ON s.topic = m.topic AND s.part_id = m.part_id AND s.group_id = 'grp_report' AND m.topic = 'words'
+        GROUP BY m.topic, m.part_id, s.until_offset HAVING s.until_offset < min(m.msg_offset)""")
+    assert got == {(t, p): k for t, p, k in expected}
