@@ -8,6 +8,7 @@ join, where adaptive execution splits skewed partitions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,17 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint if it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    """``df`` with a broadcast hint if it holds at most ``max_rows`` rows.
+
+    The candidate is persisted before it is counted, so the count and the
+    broadcast build share one computation; a candidate over the limit is
+    released again and joined by shuffle.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if row_count_at_most(kept, max_rows):
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
 
 
 def lookup_join(
