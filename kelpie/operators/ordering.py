@@ -16,12 +16,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """Fix a DataFrame's rows and partitioning for reuse by several plans.
 
     With a shared checkpoint folder the data is written there (reliable:
-    survives executor loss and cuts the lineage); otherwise it is persisted
-    in memory and on local disk and recomputed from its lineage if lost.
+    survives executor loss and cuts the lineage).  It is persisted first, so
+    the plan runs once: writing a reliable checkpoint would otherwise compute
+    it a second time.  Without a shared folder the persisted copy is used
+    and lost blocks are recomputed from the lineage.
     """
-    if has_shared_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not has_shared_dir(df.sparkSession):
+        return kept
+    written = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return written
 
 
 def with_global_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:

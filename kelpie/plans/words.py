@@ -26,7 +26,7 @@ from kelpie.operators.ordering import (
     with_global_position,
 )
 from kelpie.plans.duck import COMMA, SPACE, TAB, signed_digits_sql, split_sql
-from kelpie.report import JobReport, observe_into
+from kelpie.report import JobReport
 from kelpie.sources.files import ensure_partitions, tuple_text_sink
 from kelpie.tables import read_table
 
@@ -89,8 +89,12 @@ def _tuple_rows(lines: DataFrame, body: F.Column, keep: F.Column, label: str,
     num = strict_int(nth_piece(b, ",", 2))
     staged = kept.select("line", label, nth_piece(b, ",", 1).alias("word"), num.alias("num"),
                          ((piece_count(b, ",") >= 2) & num.isNotNull()).alias("_ok"))
-    staged = observe_into(staged, report, name, F.count(F.lit(1)).alias("kept"),
-                          F.count_if(~F.col("_ok")).alias("malformed"))
+    if report is not None:
+        # A separate aggregate rather than an observation: the range sort
+        # that follows samples its input in an extra job, which would count
+        # observed rows twice.
+        report.frame(name, staged.agg(F.count(F.lit(1)).alias("kept"),
+                                      F.count_if(~F.col("_ok")).alias("malformed")))
     return staged.where("_ok")
 
 

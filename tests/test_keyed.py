@@ -65,3 +65,19 @@ def test_cogroup_small(spark):
         "id04": ([], [14]),
         None: (["n"], [1]),
     }
+
+
+def test_partition_map_contiguous_ranges(spark):
+    from kelpie.sources.files import collection_source
+
+    nums = collection_source(spark, lo=1, hi=10, partitions=2).select(F.lit("n").alias("k"), F.col("value").cast("int").alias("v"))
+    got = keyed.map_partitions(nums, keyed._add_one_tagged, "k string, v int, part_no int").collect()
+    assert sorted(r.v for r in got if r.part_no == 0) == [2, 3, 4, 5, 6]
+    assert sorted(r.v for r in got if r.part_no == 1) == [7, 8, 9, 10, 11]
+
+
+def test_cached_count_small(spark):
+    from kelpie.operators.aggregates import cached_count, tokenize
+
+    lines = spark.createDataFrame([("a b c a e",)], "value string")
+    assert cached_count(tokenize(lines, " ")) == (5, 5)

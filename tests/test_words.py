@@ -66,7 +66,7 @@ def test_secondary_sorts(spark, sf_mid):
     report = JobReport()
     got = rows(words.secondary_sort_report(spark, sf_mid, report))
     assert_same_bag(got, duck(sf_mid, words.SECONDARY_SORT_SQL))
-    assert report.metrics("tuples")["malformed"] >= 1
+    assert report.frames["tuples"].collect()[0].malformed >= 1
     loose = rows(words.secondary_sort_loose_report(spark, sf_mid))
     assert_same_bag(loose, duck(sf_mid, words.SECONDARY_SORT_LOOSE_SQL))
 
@@ -95,3 +95,12 @@ def test_global_position_hot_key_spreads(spark):
     assert len({r.p for r in tagged if r.w == "hot"}) > 1
     by_pos = sorted(tagged, key=lambda r: r.pos)
     assert [r.w for r in by_pos] == sorted(r.w for r in tagged)
+
+
+def test_tuple_malformed_cases(spark, tmp_path):
+    lines = spark.createDataFrame([("(a, 1)",), ("(a)",), ("(a,2147483648)",), ("(a,01)",), ("(a,1,)",), ("(,3)",)], "value string")
+    lines.write.parquet(str(tmp_path / "tuple_lines.parquet"))
+    report = JobReport()
+    got = [(r.pos, r.line, r.word, r.num) for r in words.secondary_sort_report(spark, str(tmp_path), report).collect()]
+    assert sorted(got) == [(1, "(a,01)", "a", 1), (2, "(a,1,)", "a", 1), (3, "(,3)", "", 3)]
+    assert report.frames["tuples"].collect()[0].malformed == 3
