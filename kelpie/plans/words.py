@@ -82,13 +82,36 @@ def cached_token_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(first, second)], "first_count BIGINT, second_count BIGINT")
 
 
-def _tuple_rows(lines: DataFrame, body: F.Column, keep: F.Column, label: str,
-                report: JobReport | None, name: str) -> DataFrame:
-    kept = lines.where(keep).select(F.col("value").alias("line"), body.alias(label))
-    b = F.col(label)
+def filter_enclosed(lines: DataFrame, strict: bool, column: str = "value") -> DataFrame:
+    """Lines enclosed in parentheses.
+
+    Strict: starting with '(' and ending with ')'.  Loose: containing both
+    characters anywhere.
+    """
+    v = F.col(column)
+    keep = (v.startswith("(") & v.endswith(")")) if strict else (v.contains("(") & v.contains(")"))
+    return lines.where(keep)
+
+
+def parse_tuple_lines(lines: DataFrame, column: str = "value") -> DataFrame:
+    """``line, body, word, num, _ok`` of '(word,num)' lines.
+
+    ``body`` drops the first and last character, whatever they are; it is
+    split on ',' (trailing empty pieces dropped): piece 1 is the word, piece
+    2 the number, which must be an optional sign and digits within 32 bits.
+    ``_ok`` is false for lines failing that.
+    """
+    v = F.col(column)
+    body = v.substr(F.lit(2), F.length(v) - 2)
+    staged = lines.select(v.alias("line"), body.alias("body"))
+    b = F.col("body")
     num = strict_int(nth_piece(b, ",", 2))
-    staged = kept.select("line", label, nth_piece(b, ",", 1).alias("word"), num.alias("num"),
+    return staged.select("line", "body", nth_piece(b, ",", 1).alias("word"), num.alias("num"),
                          ((piece_count(b, ",") >= 2) & num.isNotNull()).alias("_ok"))
+
+
+def _tuple_rows(lines: DataFrame, strict: bool, report: JobReport | None, name: str) -> DataFrame:
+    staged = parse_tuple_lines(filter_enclosed(lines, strict))
     if report is not None:
         # A separate aggregate rather than an observation: the range sort
         # that follows samples its input in an extra job, which would count
@@ -98,25 +121,16 @@ def _tuple_rows(lines: DataFrame, body: F.Column, keep: F.Column, label: str,
     return staged.where("_ok")
 
 
-def _body() -> F.Column:
-    v = F.col("value")
-    return v.substr(F.lit(2), F.length(v) - 2)
-
-
 def secondary_sort_report(spark: SparkSession, data_dir: str, report: JobReport | None = None) -> DataFrame:
     """'(word,num)' lines ordered by word descending, then num and line ascending."""
-    lines = read_table(spark, data_dir, "tuple_lines")
-    keep = F.col("value").startswith("(") & F.col("value").endswith(")")
-    rows = _tuple_rows(lines, _body(), keep, "body", report, "tuples")
+    rows = _tuple_rows(read_table(spark, data_dir, "tuple_lines"), True, report, "tuples")
     order = [F.col("word").desc(), F.col("num").asc(), F.col("line").asc()]
     return with_global_position(rows.select("line", "word", "num"), order).select("pos", "line", "word", "num")
 
 
 def secondary_sort_loose_report(spark: SparkSession, data_dir: str, report: JobReport | None = None) -> DataFrame:
     """Lines containing both parentheses, outer characters stripped, in the same order."""
-    lines = read_table(spark, data_dir, "tuple_lines")
-    keep = F.col("value").contains("(") & F.col("value").contains(")")
-    rows = _tuple_rows(lines, _body(), keep, "body", report, "tuples")
+    rows = _tuple_rows(read_table(spark, data_dir, "tuple_lines"), False, report, "tuples")
     order = [F.col("word").desc(), F.col("num").asc(), F.col("body").asc()]
     return with_global_position(rows.select("body", "word", "num"), order).select("pos", "body", "word", "num")
 
