@@ -14,7 +14,7 @@ from kelpie.functions.text import nth_piece, strict_int
 from kelpie.operators import offsets
 from kelpie.operators.joins import keep_listed
 from kelpie.plans.duck import UNDERSCORE, signed_digits_sql, split_sql
-from kelpie.report import JobReport
+from kelpie.report import JobReport, observe_into
 from kelpie.sources.messages import (
     MESSAGE_COLUMNS,
     kafka_rows,
@@ -70,9 +70,15 @@ def reconcile_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.reconcile(_saved(spark, data_dir), offsets.partition_summary(_log(spark, data_dir)))
 
 
-def consume_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each records-topic message with its decoded ``data`` and a ``corrupt`` flag."""
-    return decoded_records(spark, data_dir)
+def consume_typed_records(spark: SparkSession, data_dir: str, report: JobReport | None = None) -> DataFrame:
+    """Each records-topic message with its decoded ``data`` and a ``corrupt`` flag.
+
+    Corrupt payloads never stop the job; ``report`` observes how many there
+    were (``payloads.corrupt``) in the same pass.
+    """
+    decoded = decoded_records(spark, data_dir)
+    return observe_into(decoded, report, "payloads", F.count(F.lit(1)).alias("messages"),
+                        F.count_if("corrupt").alias("corrupt"))
 
 
 def typed_record_parity_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,7 +148,7 @@ def parse_word_pairs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def word_pairs_report(spark: SparkSession, data_dir: str, show: bool = False,
+def word_pairs_report(spark: SparkSession, data_dir: str, show: bool = True,
                       report: JobReport | None = None) -> DataFrame:
     """Typed word pairs rendered as 'word<TAB>number' lines."""
     good, bad = parse_word_pairs(read_table(spark, data_dir, "pair_lines"))

@@ -181,7 +181,7 @@ def approx_distinct_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.
     return approx_visitors(parsed, rsd)
 
 
-def page_view_preview(spark: SparkSession, data_dir: str, n: int = 20, show: bool = False) -> DataFrame:
+def page_view_preview(spark: SparkSession, data_dir: str, n: int = 20, show: bool = True) -> DataFrame:
     """The first ``n`` page-view groups in (app, page) order, numbered by ``rn``.
 
     ``orderBy(...).limit(n)`` plans a per-task top-n followed by a merge of

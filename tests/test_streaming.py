@@ -140,3 +140,13 @@ def test_counter_rows(spark):
 
 def test_message_schema_names():
     assert MESSAGE_SCHEMA.split(",")[0] == "topic STRING"
+
+
+def test_counter_table_replaces_replayed_batch(spark, scratch_dir):
+    write = cons.counter_table("counters_test_table", os.path.join(scratch_dir, "counters"))
+    batch = spark.createDataFrame([("a b",), (None,)], "value string")
+    write(batch, 0)
+    write(batch, 0)
+    write(batch.limit(1), 1)
+    got = sorted(tuple(r) for r in spark.table("counters_test_table").select("batch_id", "msgs", "words").collect())
+    assert got == [(0, 2, 2), (1, 1, 2)]
