@@ -45,7 +45,7 @@ def sf_mid() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(_data_root().rstrip("/")), os.path.basename(_data_root().rstrip("/")), "odd")
+    return os.path.join(_data_root(), "odd")
 
 
 @pytest.fixture()
