@@ -2,6 +2,7 @@
 
 from kelpie.functions.text import (
     blank,
+    format_rows,
     normalize_nulls,
     piece,
     split_fields,
@@ -14,6 +15,7 @@ from kelpie.functions.text import (
 
 __all__ = [
     "blank",
+    "format_rows",
     "normalize_nulls",
     "piece",
     "split_fields",

@@ -98,6 +98,11 @@ def strict_int(c: Column | str) -> Column:
     return F.when(c.rlike(_SIGNED_DIGITS), c.try_cast("int"))
 
 
+def format_rows(template: str, *cols: Column | str) -> Column:
+    """Render columns into one string with a printf-style template; null prints as 'null'."""
+    return F.format_string(template, *[_col(c) for c in cols])
+
+
 def normalize_nulls(c: Column | str) -> Column:
     """Read a field as text, turning exactly '' and 'null' into null.
 

@@ -29,6 +29,12 @@ def group_count(df: DataFrame, keys: list[str], name: str = "cnt") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def sql_view(df: DataFrame, name: str, query: str) -> DataFrame:
+    """Register ``df`` as the temporary view ``name`` and run ``query`` over it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(query)
+
+
 def global_sum(df: DataFrame, column: str, name: str = "total") -> DataFrame:
     """One row: the 64-bit sum of non-null values, 0 for no values."""
     return df.agg(F.coalesce(F.sum(F.col(column).cast("bigint")), F.lit(0).cast("bigint")).alias(name))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kelpie.functions.json import with_json_fields
-from kelpie.functions.text import nth_piece, piece_count, strict_int, strict_long
+from kelpie.functions.text import format_rows, nth_piece, piece_count, strict_int, strict_long
+from kelpie.operators.aggregates import group_count, sql_view
 from kelpie.operators.joins import bounded_broadcast
 from kelpie.plans.duck import SPACE, TAB, signed_digits_sql, split_sql
 from kelpie.plans.enrichment import build_dictionary
@@ -89,8 +90,7 @@ def app_records_country_counts(spark: SparkSession, data_dir: str, report: JobRe
     good, bad = split_records(read_table(spark, data_dir, "app_lines"))
     if report is not None:
         report.frame("rejected", bad)
-    good.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT country, count(*) AS cnt FROM {view} GROUP BY country")
+    return sql_view(good, view, f"SELECT country, count(*) AS cnt FROM {view} GROUP BY country")
 
 
 def records_as_json(records: DataFrame) -> DataFrame:
@@ -115,9 +115,8 @@ def parse_app_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_country_counts(decoded: DataFrame) -> DataFrame:
-    counts = decoded.groupBy("country").agg(F.count(F.lit(1)).alias("cnt"))
-    line = F.concat(F.coalesce(F.col("country"), F.lit("null")), F.lit(" == "), F.col("cnt").cast("string"))
-    return counts.select("country", "cnt", line.alias("line"))
+    counts = group_count(decoded, ["country"])
+    return counts.select("country", "cnt", format_rows("%s == %d", "country", "cnt").alias("line"))
 
 
 def app_json_country_report(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -154,7 +153,7 @@ def word_pairs_report(spark: SparkSession, data_dir: str, show: bool = True,
     good, bad = parse_word_pairs(read_table(spark, data_dir, "pair_lines"))
     if report is not None:
         report.frame("rejected", bad)
-    rendered = good.select("word", "num", F.concat("word", F.lit("\t"), F.col("num").cast("string")).alias("line"))
+    rendered = good.select("word", "num", format_rows("%s\t%d", "word", "num").alias("line"))
     if show:
         rendered.printSchema()
         rendered.select("line").show(truncate=False)

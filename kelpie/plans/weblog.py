@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kelpie.functions.text import format_rows
 from kelpie.plans.duck import SLASH, SPACE, split_sql
 from kelpie.report import JobReport, observe_into
 from kelpie.sources.files import json_sink, text_sink
@@ -156,7 +157,7 @@ def page_view_report(
     pv = page_views(_parsed_counted(read_table(spark, data_dir, "access_lines"), report, "page_views"))
     if output is None:
         return pv
-    text_sink(pv.select(F.concat_ws("\t", "app", "page", F.col("pv").cast("string")).alias("value")), output)
+    text_sink(pv.select(format_rows("%s\t%s\t%d", "app", "page", "pv").alias("value")), output)
     written = spark.read.text(output)
     fields = F.split(F.col("value"), "\t", -1)
     return written.select(
