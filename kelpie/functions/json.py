@@ -4,6 +4,9 @@
 ``try_variant_get``.  Unlike ``from_json``, this tells a JSON integer from
 a string or a fraction (``schema_of_variant``), and a wrongly typed field
 nulls only that field rather than marking the whole record corrupt.
+With ``spark.sql.variant.allowDuplicateKeys`` (set by ``build_session``) a
+repeated key keeps its last value; without it such an object is treated
+as not parseable.
 """
 
 from __future__ import annotations

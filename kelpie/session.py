@@ -20,6 +20,9 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A JSON object repeating a key is still an object: the last value wins
+    # (as in Spark's JSON reader) instead of the payload counting as corrupt.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -100,3 +100,10 @@ def test_records_by_country_name(spark, sf_mid):
     unmatched = report.frames["unmatched"].collect()[0][0]
     parsed = len(rows(records.parse_records(spark, sf_mid)))
     assert sum(r[2] for r in got) + unmatched == parsed
+
+
+def test_repeated_key_keeps_last_value(spark):
+    # Made-up payload repeating a key.
+    lines = spark.createDataFrame([('{"country": "US", "country": "CN", "num": 1}',)], "value string")
+    got = [tuple(r) for r in records.decode_json_objects(lines, records.RECORD_SCHEMA).collect()]
+    assert got == [("CN", None, None, 1, None)]
