@@ -4,11 +4,9 @@ from kelpie.functions.text import (
     blank,
     format_rows,
     normalize_nulls,
-    piece,
     split_fields,
     strict_int,
     strict_long,
-    has_piece,
     nth_piece,
     piece_count,
 )
@@ -17,11 +15,9 @@ __all__ = [
     "blank",
     "format_rows",
     "normalize_nulls",
-    "piece",
     "split_fields",
     "strict_int",
     "strict_long",
-    "has_piece",
     "nth_piece",
     "piece_count",
 ]

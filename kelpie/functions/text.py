@@ -72,16 +72,6 @@ def nth_piece(c: Column | str, sep: str, i: int) -> Column:
     return F.when(piece_count(c, sep) >= F.lit(i), value)
 
 
-def piece(arr: Column, i: int) -> Column:
-    """The 1-based piece ``i`` of a split array, or null when it is absent."""
-    return F.get(arr, i - 1)
-
-
-def has_piece(arr: Column, i: int) -> Column:
-    """True when the split array has a 1-based piece ``i``."""
-    return F.size(arr) >= F.lit(i)
-
-
 def strict_long(c: Column | str) -> Column:
     """Optional sign and ASCII digits within signed 64 bits, else null.
 

@@ -20,10 +20,14 @@ from kelpie.report import JobReport, observe_into
 from kelpie.tables import read_table
 
 
-def small_value_filter(spark: SparkSession, data_dir: str, threshold: int = 3) -> DataFrame:
-    """Keyed counts with ``v < threshold``; null ``v`` is never kept."""
-    counts = read_table(spark, data_dir, "key_counts")
-    return counts.where(F.col("v") < F.lit(threshold)).select("k", "v")
+def small_value_filter(spark: SparkSession, data_dir: str, threshold: int = 3,
+                       report: JobReport | None = None) -> DataFrame:
+    """Keyed counts with ``v < threshold``; null ``v`` is never kept.
+
+    With ``report`` the number of kept rows is observed as ``kept.rows``.
+    """
+    counts = read_table(spark, data_dir, "key_counts").select("k", "v")
+    return filter_count(counts, F.col("v") < F.lit(threshold), report, "kept")
 
 
 def count_value_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +70,6 @@ def cogroup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return cogroup(names, counts, "k", "v", "v", "names", "counts")
 
 
-def counted_small_values(spark: SparkSession, data_dir: str, threshold: int, report: JobReport) -> DataFrame:
-    """Small values with their number observed as ``kept.rows``."""
-    counts = read_table(spark, data_dir, "key_counts").select("k", "v")
-    return filter_count(counts, F.col("v") < F.lit(threshold), report, "kept")
-
-
 SMALL_VALUES_SQL = "SELECT k, v FROM key_counts WHERE v < 3"
 
 VALUE_TOTAL_SQL = "SELECT CAST(coalesce(sum(CAST(v AS BIGINT)), 0) AS BIGINT) AS total FROM key_counts"
