@@ -30,6 +30,7 @@ JOBS = {
     "visitor_report": weblog.visitor_report,
     "approx_distinct_visitors": weblog.approx_distinct_visitors,
     "page_view_preview": weblog.page_view_preview,
+    "visitor_days": weblog.visitor_days,
     "small_value_filter": keyed.small_value_filter,
     "count_value_sum": keyed.count_value_sum,
     "listed_key_filter": keyed.listed_key_filter,

@@ -118,6 +118,29 @@ def app_traffic(parsed: DataFrame) -> DataFrame:
     )
 
 
+# A space-delimited ISO-8601 UTC timestamp token (a stray carriage return
+# may end the line after it); group 1 is its date.
+UTC_TIME_TOKEN = r" ([0-9]{4}-[0-9]{2}-[0-9]{2})T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?Z(?: |\r?\z)"
+
+
+def utc_day(line: F.Column) -> F.Column:
+    """The UTC date (``YYYY-MM-DD``) of the line's first timestamp token, or null."""
+    day = F.regexp_extract(line, UTC_TIME_TOKEN, 1)
+    return F.when(day != F.lit(""), day)
+
+
+def visitors_per_day(lines: DataFrame, column: str = "value") -> DataFrame:
+    """``app, day, iv``: exact distinct ips per app and UTC day of the request.
+
+    Lines are parsed as for the visitor report; a line without a timestamp
+    token is left out.  Late lines count on the day they were requested.
+    """
+    line = F.col(column)
+    dated = lines.where(well_formed(line)).select(*fields(line), utc_day(line).alias("day"))
+    dated = dated.where(F.col("day").isNotNull())
+    return dated.groupBy("app", "day").agg(F.count_distinct("ip").alias("iv"))
+
+
 def approx_visitors(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``app, iv_est``: HyperLogLog++ estimate merged from per-task sketches."""
     return parsed.groupBy("app").agg(F.approx_count_distinct("ip", rsd).alias("iv_est"))
@@ -132,6 +155,11 @@ def app_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return app_traffic(parsed)
 
 
+def visitor_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct visitor ips per app and UTC day."""
+    return visitors_per_day(read_table(spark, data_dir, "access_lines"))
+
+
 def parse_access_log(spark: SparkSession, data_dir: str, report: JobReport | None = None) -> DataFrame:
     """Typed ``ip, app, page`` rows; malformed lines go to ``report.frames['rejected']``."""
     parsed, rejected = split_access_log(read_table(spark, data_dir, "access_lines"))
@@ -227,6 +255,14 @@ APP_TRAFFIC_SQL = _PARSED_SQL + """
 SELECT app, CAST(count(*) AS BIGINT) AS pv, CAST(count(DISTINCT ip) AS BIGINT) AS iv
 FROM staged WHERE reason IS NULL GROUP BY app"""
 
+VISITOR_DAYS_SQL = _PARSED_SQL + """
+, dated AS (
+    SELECT app, ip, nullif(regexp_extract(line,
+        ' ([0-9]{4}-[0-9]{2}-[0-9]{2})T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\\.[0-9]+)?Z(?: |\\r?\\z)', 1), '') AS day
+    FROM staged WHERE reason IS NULL
+)
+SELECT app, day, CAST(count(DISTINCT ip) AS BIGINT) AS iv FROM dated WHERE day IS NOT NULL GROUP BY app, day"""
+
 PAGE_VIEW_PREVIEW_SQL = _PARSED_SQL + """
 , pv AS (SELECT app, page, CAST(count(*) AS BIGINT) AS pv FROM staged WHERE reason IS NULL GROUP BY app, page)
 SELECT CAST(row_number() OVER (ORDER BY app, page) AS INTEGER) AS rn, app, page, pv

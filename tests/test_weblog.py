@@ -88,3 +88,20 @@ def test_preview(spark, sf_mid):
 
 def test_app_traffic(spark, sf_mid):
     assert_same_bag(rows(weblog.app_traffic_report(spark, sf_mid)), duck(sf_mid, weblog.APP_TRAFFIC_SQL))
+
+
+def test_visitor_days_sql(spark, sf_mid):
+    assert_same_bag(rows(weblog.visitor_days(spark, sf_mid)), duck(sf_mid, weblog.VISITOR_DAYS_SQL))
+
+
+def test_visitor_days_small(spark):
+    # Made-up log lines: repeated visitor, a search string with a space, a line without a time.
+    lines = spark.createDataFrame(
+        [("1.1.1.1 /shop/a 200 5 2024-05-01T23:59:59.999Z \"ua\"",),
+         ("1.1.1.1 /shop/b 200 5 2024-05-01T10:00:00.000Z \"ua\"",),
+         ("2.2.2.2 /shop/q?s=a b 200 5 2024-05-02T00:00:00Z",),
+         ("3.3.3.3 /shop/c 200",),
+         ("4.4.4.4 /shop/d 200 5 2024-05-02T01:00:00.000Z\r",)],
+        "value string")
+    got = sorted(tuple(r) for r in weblog.visitors_per_day(lines).collect())
+    assert got == [("shop", "2024-05-01", 1), ("shop", "2024-05-02", 2)]
