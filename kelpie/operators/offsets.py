@@ -7,6 +7,7 @@ metadata-sized; they are still broadcast only behind a measured bound.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,6 +88,9 @@ def consumer_lag(log: DataFrame, saved: DataFrame) -> DataFrame:
     positions = saved.select("group_id", "topic", "part_id", F.col("until_offset").alias("saved_offset"))
     rows = rows.join(positions, ["group_id", "topic", "part_id"], "left")
     rows = rows.withColumn("start_offset", F.greatest("saved_offset", "earliest_offset"))
+    # One row per group and partition, used twice below: kept so that the
+    # log is summarised once.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     starts = rows.select("group_id", "topic", "part_id", "start_offset")
     pending = (
         log.select("topic", "part_id", "msg_offset")
