@@ -104,3 +104,13 @@ def test_tuple_malformed_cases(spark, tmp_path):
     got = [(r.pos, r.line, r.word, r.num) for r in words.secondary_sort_report(spark, str(tmp_path), report).collect()]
     assert sorted(got) == [(1, "(a,01)", "a", 1), (2, "(a,1,)", "a", 1), (3, "(,3)", "", 3)]
     assert report.frames["tuples"].collect()[0].malformed == 3
+
+
+def test_tuple_lines_round_trip(spark, scratch_dir):
+    from kelpie.sources.files import tuple_text_sink
+
+    pairs = spark.createDataFrame([("a", 2), ("bb", 10), ("", 3), ("é", 1)], "word string, cnt long")
+    out = f"{scratch_dir}/tuples"
+    tuple_text_sink(pairs, out, "word", "cnt")
+    back = words.parse_tuple_lines(words.filter_enclosed(spark.read.text(out), strict=True)).where("_ok")
+    assert sorted((r.word, r.num) for r in back.collect()) == sorted([("a", 2), ("bb", 10), ("", 3), ("é", 1)])
