@@ -93,6 +93,16 @@ def format_rows(template: str, *cols: Column | str) -> Column:
     return F.format_string(template, *[_col(c) for c in cols])
 
 
+def fail_if_malformed(reason: Column, line: Column) -> Column:
+    """A boolean that is true for good rows and raises, stopping the job, on a malformed one.
+
+    Evaluated inside the same scan as the parse, so failing fast costs no
+    extra pass; the error names the reason and the line.
+    """
+    message = F.concat(F.lit("malformed line ("), reason, F.lit("): "), F.coalesce(line, F.lit("null")))
+    return F.when(reason.isNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+
+
 def normalize_nulls(c: Column | str) -> Column:
     """Read a field as text, turning exactly '' and 'null' into null.
 

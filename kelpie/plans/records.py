@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kelpie.functions.json import with_json_fields
-from kelpie.functions.text import format_rows, nth_piece, piece_count, strict_int, strict_long
+from kelpie.functions.text import fail_if_malformed, format_rows, nth_piece, piece_count, strict_int, strict_long
 from kelpie.operators.aggregates import group_count, sql_view
 from kelpie.operators.joins import bounded_broadcast
 from kelpie.plans.duck import SPACE, TAB, signed_digits_sql, split_sql
@@ -45,10 +45,15 @@ def parse_record_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     )
 
 
-def split_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed records and malformed ``line, reason`` rows."""
+def split_records(lines: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+    """Typed records and malformed ``line, reason`` rows.
+
+    ``on_error="fail"`` makes the records side stop the job at the first
+    malformed line instead of leaving it out.
+    """
     staged = parse_record_lines(lines)
-    good = staged.where(F.col("reason").isNull()).select(*RECORD_COLUMNS)
+    keep = fail_if_malformed(F.col("reason"), F.col("line")) if on_error == "fail" else F.col("reason").isNull()
+    good = staged.where(keep).select(*RECORD_COLUMNS)
     bad = staged.where(F.col("reason").isNotNull()).select("line", "reason")
     return good, bad
 
@@ -134,15 +139,19 @@ def app_json_country_report(spark: SparkSession, data_dir: str, output: str | No
     return report
 
 
-def parse_word_pairs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """'word number' lines to ``word, num INT`` and malformed ``line, reason``."""
+def parse_word_pairs(lines: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+    """'word number' lines to ``word, num INT`` and malformed ``line, reason``.
+
+    ``on_error="fail"`` stops the job at the first malformed line instead.
+    """
     line = F.col("value")
     num = strict_int(nth_piece(line, " ", 2))
     staged = lines.select(
         line.alias("line"), nth_piece(line, " ", 1).alias("word"), num.alias("num"),
         F.when(piece_count(line, " ") < 2, F.lit("fields")).when(num.isNull(), F.lit("num")).alias("reason"),
     )
-    good = staged.where(F.col("reason").isNull()).select("word", "num")
+    keep = fail_if_malformed(F.col("reason"), F.col("line")) if on_error == "fail" else F.col("reason").isNull()
+    good = staged.where(keep).select("word", "num")
     bad = staged.where(F.col("reason").isNotNull()).select("line", "reason")
     return good, bad
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kelpie.functions.text import format_rows
+from kelpie.functions.text import fail_if_malformed, format_rows
 from kelpie.plans.duck import SLASH, SPACE, split_sql
 from kelpie.report import JobReport, observe_into
 from kelpie.sources.files import json_sink, text_sink
@@ -77,10 +77,18 @@ def parse_with_reason(lines: DataFrame, column: str = "value") -> DataFrame:
     )
 
 
-def split_access_log(lines: DataFrame, column: str = "value") -> tuple[DataFrame, DataFrame]:
-    """Parsed rows ``(ip, app, page)`` and malformed rows ``(line, reason)``."""
+def split_access_log(lines: DataFrame, column: str = "value",
+                     on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+    """Parsed rows ``(ip, app, page)`` and malformed rows ``(line, reason)``.
+
+    ``on_error="fail"`` makes the parsed side stop the job at the first
+    malformed line instead of leaving it out.
+    """
     line = F.col(column)
-    parsed = lines.where(well_formed(line)).select(*fields(line))
+    if on_error == "fail":
+        parsed = lines.where(fail_if_malformed(malformed_reason(line), line)).select(*fields(line))
+    else:
+        parsed = lines.where(well_formed(line)).select(*fields(line))
     rejected = lines.where(~well_formed(line)).select(line.alias("line"), malformed_reason(line).alias("reason"))
     return parsed, rejected
 

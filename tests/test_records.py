@@ -107,3 +107,22 @@ def test_repeated_key_keeps_last_value(spark):
     lines = spark.createDataFrame([('{"country": "US", "country": "CN", "num": 1}',)], "value string")
     got = [tuple(r) for r in records.decode_json_objects(lines, records.RECORD_SCHEMA).collect()]
     assert got == [("CN", None, None, 1, None)]
+
+
+def test_fail_on_malformed(spark):
+    import pytest
+
+    from kelpie.plans import weblog
+
+    lines = spark.createDataFrame([("CN\tGAME\tapp\t1",), ("CN\tGAME\tapp\tx",)], "value string")
+    good, _ = records.split_records(lines, on_error="fail")
+    with pytest.raises(Exception, match="malformed line"):
+        good.collect()
+    ok, _ = records.split_records(lines.limit(1), on_error="fail")
+    assert ok.count() == 1
+    pairs, _ = records.parse_word_pairs(spark.createDataFrame([("a 1",), ("b",)], "value string"), on_error="fail")
+    with pytest.raises(Exception, match="malformed line"):
+        pairs.collect()
+    log, _ = weblog.split_access_log(spark.createDataFrame([("1.1.1.1 /a/b",), ("x",)], "value string"), on_error="fail")
+    with pytest.raises(Exception, match="malformed line \\(path\\)"):
+        log.collect()
