@@ -26,7 +26,6 @@ def test_stream_word_counts(spark, scratch_dir):
 
 
 def test_stream_consume_reconciled(spark, sf_small, scratch_dir):
-    from pyspark.sql import functions as F
 
     from kelpie.operators import offsets
     from kelpie.streaming.consumer import read_messages
