@@ -20,6 +20,7 @@ def test_reconcile(spark, sf_mid):
 
 
 def test_reconcile_small(spark):
+    # Made-up saved positions and log.
     saved = spark.createDataFrame([("g", "t", 0, 50), ("g", "t", 1, 150), ("g", "t", 2, 100), ("g", "t", 9, 7)],
                                   "group_id string, topic string, part_id int, until_offset long")
     log = spark.createDataFrame([("t", p, o) for p in range(4) for o in range(100, 103)],

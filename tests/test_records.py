@@ -6,6 +6,7 @@ from tests.conftest import assert_same_bag, duck, rows
 
 
 def test_parse_record_edges(spark):
+    # Made-up record lines, malformed on purpose.
     lines = spark.createDataFrame(
         [("CN\tGAME\tapp.x\t+7",), ("CN\tGAME\tapp.x\t 12",), ("CN\tGAME\tapp.x\t12 ",), ("CN\tGAME\tapp.x\t",),
          ("CN\tGAME\tapp.x\tn/a",), ("CN\tGAME\tapp.x\t123456789012345678901",), ("\tGAME\tapp.x\t5\textra",),
@@ -86,6 +87,7 @@ def test_word_pairs(spark, sf_mid):
 
 
 def test_word_pairs_small(spark):
+    # Made-up pair lines.
     lines = spark.createDataFrame([("a 1",), ("b 2",), ("a 3",), ("a 1 extra",), ("a  1",), (" a 1",), ("a\t1",),
                                    ("a x1",), ("a 4294967296",), ("a 007",)], "value string")
     good, bad = records.parse_word_pairs(lines)

@@ -36,6 +36,7 @@ def brute_parse(line: str):
 
 
 def _random_lines(n: int, seed: int) -> list[str]:
+    # Random made-up lines over separators, carriage returns and non-ASCII text.
     rng = random.Random(seed)
     return ["".join(rng.choice(ALPHABET) for _ in range(rng.randint(0, 12))) for _ in range(n)]
 

@@ -58,6 +58,7 @@ def test_changed_counts_only(spark, scratch_dir):
 
 def test_running_visitors_and_page_views(spark, scratch_dir):
     src, cp1, cp2 = (os.path.join(scratch_dir, x) for x in ("src", "cp1", "cp2"))
+    # Made-up log lines.
     _drop_lines(spark, src, ["1.1.1.1 /shop/a 200", "1.1.1.1 /shop/a 200", "2.2.2.2 /shop/b", "bad"])
     counts.running_distinct_visitors(_stream(spark, src), f"{scratch_dir}/iv", cp1)
     counts.running_page_views(_stream(spark, src), f"{scratch_dir}/pv", cp2)
@@ -77,6 +78,7 @@ def _drop_messages(spark, folder, rows):
 
 
 def _messages(part, lo, hi):
+    # Made-up messages of one topic partition.
     return [("t", part, o, None, f"w{o % 3} x") for o in range(lo, hi)]
 
 

@@ -4,6 +4,7 @@ from tests.conftest import assert_same_bag, duck, rows
 
 
 def test_parse_edges(spark):
+    # Made-up log lines, malformed on purpose.
     lines = spark.createDataFrame(
         [
             ("1.1.1.1 /shop/cart?x=1 200",),
