@@ -71,17 +71,21 @@ def read_per_batch_counts(spark: SparkSession, output: str) -> DataFrame:
     return read_batches(spark, output, "word STRING, cnt BIGINT").select("batch_id", "word", "cnt")
 
 
-def _state_writer(output: str):
+def _state_writer(output: str, files: int | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output, batch_id)
+        write_batch(batch, output, batch_id, files)
     return write
 
 
 def running_word_counts(stream: DataFrame, output: str, checkpoint: str, mode: str = "complete",
-                        sep: str = " ", column: str = "value", available_now: bool = True) -> StreamingQuery:
-    """Running ``word, cnt`` state; ``mode`` is 'complete' (full state) or 'update' (changed words)."""
+                        sep: str = " ", column: str = "value", available_now: bool = True,
+                        files_per_batch: int | None = None) -> StreamingQuery:
+    """Running ``word, cnt`` state; ``mode`` is 'complete' (full state) or 'update' (changed words).
+
+    ``files_per_batch`` bounds the files each batch writes (see ``write_batch``).
+    """
     counts = tokenize(stream, sep, column).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    writer = foreach_batch(counts, _state_writer(output), mode)
+    writer = foreach_batch(counts, _state_writer(output, files_per_batch), mode)
     return run_available(writer, checkpoint) if available_now else start(writer, checkpoint)
 
 
@@ -94,11 +98,11 @@ def final_running_counts(spark: SparkSession, output: str, mode: str = "complete
 
 
 def running_page_views(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
-                       column: str = "value") -> StreamingQuery:
+                       column: str = "value", files_per_batch: int | None = None) -> StreamingQuery:
     """Page views per (app, page) kept in checkpointed state; changed groups per batch."""
     parsed, _ = split_access_log(stream, column)
     views = parsed.groupBy("app", "page").agg(F.count(F.lit(1)).alias("pv"))
-    writer = foreach_batch(views, _state_writer(output), "update")
+    writer = foreach_batch(views, _state_writer(output, files_per_batch), "update")
     return run_available(writer, checkpoint) if available_now else start(writer, checkpoint)
 
 
@@ -108,12 +112,12 @@ def final_page_views(spark: SparkSession, output: str) -> DataFrame:
 
 
 def running_distinct_visitors(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
-                              column: str = "value") -> StreamingQuery:
+                              column: str = "value", files_per_batch: int | None = None) -> StreamingQuery:
     """Exact distinct visitor IPs per app; seen (app, ip) pairs are checkpointed state."""
     parsed, _ = split_access_log(stream, column)
     visitors = parsed.select("app", "ip").dropDuplicates(["app", "ip"]).groupBy("app").agg(
         F.count(F.lit(1)).alias("iv"))
-    writer = foreach_batch(visitors, _state_writer(output), "update")
+    writer = foreach_batch(visitors, _state_writer(output, files_per_batch), "update")
     return run_available(writer, checkpoint) if available_now else start(writer, checkpoint)
 
 

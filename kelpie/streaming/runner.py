@@ -30,8 +30,16 @@ def stream_transform(stream: DataFrame, fn: Callable[[DataFrame], DataFrame]) ->
     return stream.transform(fn)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the folder of one batch with ``df``."""
+def write_batch(df: DataFrame, path: str, batch_id: int, files: int | None = None) -> None:
+    """Replace the folder of one batch with ``df``.
+
+    ``files`` spreads the rows over that many files with a shuffle of the
+    batch's output only (a coalesce would also shrink the parallelism of
+    the stateful stage that produced it); by default each output partition
+    writes one file.
+    """
+    if files:
+        df = df.repartition(files)
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 

@@ -152,3 +152,13 @@ def test_counter_table_replaces_replayed_batch(spark, scratch_dir):
     write(batch.limit(1), 1)
     got = sorted(tuple(r) for r in spark.table("counters_test_table").select("batch_id", "msgs", "words").collect())
     assert got == [(0, 2, 2), (1, 1, 2)]
+
+
+def test_files_per_batch(spark, scratch_dir):
+    import glob
+
+    src, out, cp = (os.path.join(scratch_dir, x) for x in ("src", "out", "cp"))
+    _drop_lines(spark, src, ["a b c d e f g h", "i j k l"])
+    counts.running_word_counts(_stream(spark, src), out, cp, "update", files_per_batch=1)
+    assert len(glob.glob(f"{out}/batch_id=0/part-*")) == 1
+    assert {r.word for r in counts.final_running_counts(spark, out, "update").collect()} == set("abcdefghijkl")
