@@ -90,6 +90,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--topic", default="words")
     stream.add_argument("--policy", choices=["earliest", "saved", "reconciled", "checked"], default="earliest")
     stream.add_argument("--ledger", help="offset ledger folder, for consume")
+    stream.add_argument("--files-per-batch", type=int, help="bound the files each batch of a running count writes")
     stream.add_argument("--master", help="Spark master for local runs")
     args = parser.parse_args(argv)
 
@@ -146,11 +147,14 @@ def _stream(spark, args) -> None:
         if args.job == "word-counts" and args.mode == "per-batch":
             query = counts.per_batch_word_counts(lines, args.output, args.checkpoint, available_now=once)
         elif args.job == "word-counts":
-            query = counts.running_word_counts(lines, args.output, args.checkpoint, args.mode, available_now=once)
+            query = counts.running_word_counts(lines, args.output, args.checkpoint, args.mode, available_now=once,
+                                               files_per_batch=args.files_per_batch)
         elif args.job == "page-views":
-            query = counts.running_page_views(lines, args.output, args.checkpoint, available_now=once)
+            query = counts.running_page_views(lines, args.output, args.checkpoint, available_now=once,
+                                              files_per_batch=args.files_per_batch)
         else:
-            query = counts.running_distinct_visitors(lines, args.output, args.checkpoint, available_now=once)
+            query = counts.running_distinct_visitors(lines, args.output, args.checkpoint, available_now=once,
+                                                     files_per_batch=args.files_per_batch)
     if not once:
         query.awaitTermination()
 
