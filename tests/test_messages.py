@@ -93,3 +93,23 @@ def test_expired_positions(spark, sf_mid):
         ON s.topic = m.topic AND s.part_id = m.part_id AND s.group_id = 'grp_report' AND m.topic = 'words'
         GROUP BY m.topic, m.part_id, s.until_offset HAVING s.until_offset < min(m.msg_offset)""")
     assert got == {(t, p): k for t, p, k in expected}
+
+
+def test_checked_start_refuses_vanished_partition(spark, sf_mid):
+    import pytest
+
+    from kelpie.plans.messages import _log, _saved
+
+    summary = offsets.partition_summary(_log(spark, sf_mid))
+    saved = _saved(spark, sf_mid)
+    vanished = offsets.vanished_partitions(summary, saved, "grp_report", "words").collect()
+    expected = duck(sf_mid, """
+        SELECT s.topic, s.part_id FROM saved_offsets s
+        WHERE s.group_id = 'grp_report' AND s.topic = 'words'
+          AND NOT EXISTS (SELECT 1 FROM messages m WHERE m.topic = s.topic AND m.part_id = s.part_id)""")
+    assert {(r.topic, r.part_id) for r in vanished} == set(expected)
+    if expected:
+        with pytest.raises(RuntimeError, match="missing from the log"):
+            offsets.checked_starts(summary, saved, "grp_report", "words")
+    starts = offsets.checked_starts(summary, saved, "grp_report", "records").collect()
+    assert {r.part_id for r in starts} == {p for (p,) in duck(sf_mid, "SELECT DISTINCT part_id FROM messages WHERE topic = 'records'")}
