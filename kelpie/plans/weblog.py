@@ -149,9 +149,30 @@ def visitors_per_day(lines: DataFrame, column: str = "value") -> DataFrame:
     return dated.groupBy("app", "day").agg(F.count_distinct("ip").alias("iv"))
 
 
-def approx_visitors(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``app, iv_est``: HyperLogLog++ estimate merged from per-task sketches."""
-    return parsed.groupBy("app").agg(F.approx_count_distinct("ip", rsd).alias("iv_est"))
+# log2 of the HyperLogLog sketch size: relative standard error about
+# 1.04 / sqrt(2**16) = 0.4%, far inside a 5% bound.
+SKETCH_LG_K = 16
+
+
+def visitor_sketches(parsed: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """``app, sketch``: a mergeable HyperLogLog sketch (binary) of the app's ips.
+
+    Sketches are built per task and merged (partial aggregation), start
+    sparse for small apps, and can be stored -- for example one per day --
+    and merged later with ``merge_visitor_sketches``.
+    """
+    return parsed.groupBy("app").agg(F.hll_sketch_agg("ip", lg_k).alias("sketch"))
+
+
+def merge_visitor_sketches(sketches: DataFrame) -> DataFrame:
+    """``app, iv_est``: union of stored sketches per app, then the estimate."""
+    merged = sketches.groupBy("app").agg(F.hll_union_agg("sketch", True).alias("sketch"))
+    return merged.select("app", F.hll_sketch_estimate("sketch").alias("iv_est"))
+
+
+def approx_visitors(parsed: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """``app, iv_est``: distinct ips per app estimated from HyperLogLog sketches."""
+    return visitor_sketches(parsed, lg_k).select("app", F.hll_sketch_estimate("sketch").alias("iv_est"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -212,10 +233,10 @@ def visitor_report(
     return spark.read.schema("app STRING, iv BIGINT").json(output)
 
 
-def approx_distinct_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct visitor IPs per app (relative standard deviation ``rsd``)."""
+def approx_distinct_visitors(spark: SparkSession, data_dir: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct visitor IPs per app from HyperLogLog sketches of size ``2**lg_k``."""
     parsed, _ = split_access_log(read_table(spark, data_dir, "access_lines"))
-    return approx_visitors(parsed, rsd)
+    return approx_visitors(parsed, lg_k)
 
 
 def page_view_preview(spark: SparkSession, data_dir: str, n: int = 20, show: bool = True) -> DataFrame:

@@ -73,6 +73,20 @@ def test_parsed_and_quarantine(spark, sf_mid):
     assert len(parsed) + len(bad) == total
 
 
+def test_sketches_merge(spark, sf_mid):
+    from kelpie.tables import read_table
+
+    lines = read_table(spark, sf_mid, "access_lines")
+    parsed, _ = weblog.split_access_log(lines)
+    halves = parsed.randomSplit([0.5, 0.5], seed=3)
+    stored = weblog.visitor_sketches(halves[0]).unionByName(weblog.visitor_sketches(halves[1]))
+    merged = dict(rows(weblog.merge_visitor_sketches(stored)))
+    exact = dict(rows(weblog.distinct_visitors(parsed)))
+    assert set(merged) == set(exact)
+    for app, iv in exact.items():
+        assert abs(merged[app] - iv) <= max(1, 0.05 * iv)
+
+
 def test_approx_within_bound(spark, sf_mid):
     exact = dict(rows(weblog.visitor_report(spark, sf_mid)))
     est = dict(rows(weblog.approx_distinct_visitors(spark, sf_mid)))
