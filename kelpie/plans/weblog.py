@@ -143,10 +143,7 @@ def visitors_per_day(lines: DataFrame, column: str = "value") -> DataFrame:
     Lines are parsed as for the visitor report; a line without a timestamp
     token is left out.  Late lines count on the day they were requested.
     """
-    line = F.col(column)
-    dated = lines.where(well_formed(line)).select(*fields(line), utc_day(line).alias("day"))
-    dated = dated.where(F.col("day").isNotNull())
-    return dated.groupBy("app", "day").agg(F.count_distinct("ip").alias("iv"))
+    return dated_visits(lines, column).groupBy("app", "day").agg(F.count_distinct("ip").alias("iv"))
 
 
 # log2 of the HyperLogLog sketch size: relative standard error about
@@ -154,20 +151,28 @@ def visitors_per_day(lines: DataFrame, column: str = "value") -> DataFrame:
 SKETCH_LG_K = 16
 
 
-def visitor_sketches(parsed: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """``app, sketch``: a mergeable HyperLogLog sketch (binary) of the app's ips.
+def visitor_sketches(parsed: DataFrame, lg_k: int = SKETCH_LG_K, keys: tuple[str, ...] = ("app",)) -> DataFrame:
+    """``*keys, sketch``: a mergeable HyperLogLog sketch (binary) of each group's ips.
 
     Sketches are built per task and merged (partial aggregation), start
-    sparse for small apps, and can be stored -- for example one per day --
-    and merged later with ``merge_visitor_sketches``.
+    sparse for small groups, and can be stored -- for example one per app
+    and day -- and merged later for any coarser grouping with
+    ``merge_visitor_sketches``, without reading the log again.
     """
-    return parsed.groupBy("app").agg(F.hll_sketch_agg("ip", lg_k).alias("sketch"))
+    return parsed.groupBy(*keys).agg(F.hll_sketch_agg("ip", lg_k).alias("sketch"))
+
 
+def merge_visitor_sketches(sketches: DataFrame, keys: tuple[str, ...] = ("app",)) -> DataFrame:
+    """``*keys, iv_est``: union of stored sketches per group, then the estimate."""
+    merged = sketches.groupBy(*keys).agg(F.hll_union_agg("sketch", True).alias("sketch"))
+    return merged.select(*keys, F.hll_sketch_estimate("sketch").alias("iv_est"))
 
-def merge_visitor_sketches(sketches: DataFrame) -> DataFrame:
-    """``app, iv_est``: union of stored sketches per app, then the estimate."""
-    merged = sketches.groupBy("app").agg(F.hll_union_agg("sketch", True).alias("sketch"))
-    return merged.select("app", F.hll_sketch_estimate("sketch").alias("iv_est"))
+
+def dated_visits(lines: DataFrame, column: str = "value") -> DataFrame:
+    """``ip, app, page, day`` of well-formed lines that carry a timestamp token."""
+    line = F.col(column)
+    dated = lines.where(well_formed(line)).select(*fields(line), utc_day(line).alias("day"))
+    return dated.where(F.col("day").isNotNull())
 
 
 def approx_visitors(parsed: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from kelpie.plans import weblog
 from kelpie.report import JobReport
 from tests.conftest import assert_same_bag, duck, rows
@@ -120,3 +122,15 @@ def test_visitor_days_small(spark):
         "value string")
     got = sorted(tuple(r) for r in weblog.visitors_per_day(lines).collect())
     assert got == [("shop", "2024-05-01", 1), ("shop", "2024-05-02", 2)]
+
+
+def test_daily_sketches_roll_up(spark, sf_mid):
+    from kelpie.tables import read_table
+
+    dated = weblog.dated_visits(read_table(spark, sf_mid, "access_lines"))
+    daily = weblog.visitor_sketches(dated, keys=("app", "day"))
+    week = dict(rows(weblog.merge_visitor_sketches(daily, keys=("app",))))
+    exact = dict(rows(dated.groupBy("app").agg(F.count_distinct("ip"))))
+    assert set(week) == set(exact)
+    for app, iv in exact.items():
+        assert abs(week[app] - iv) <= max(1, 0.05 * iv)
