@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kelpie.operators.aggregates import tokenize, word_count
-from kelpie.plans.weblog import split_access_log
+from kelpie.plans.weblog import merge_visitor_sketches, split_access_log, visitor_sketches
 from kelpie.streaming.runner import (
     foreach_batch,
     last_batch,
@@ -124,3 +124,30 @@ def running_distinct_visitors(stream: DataFrame, output: str, checkpoint: str, a
 def final_distinct_visitors(spark: SparkSession, output: str) -> DataFrame:
     batches = read_batches(spark, output, "app STRING, iv BIGINT")
     return latest_per_key(batches, ["app"], ["iv"])
+
+
+class VisitorSketchBatches:
+    """``foreachBatch`` body: per-app HyperLogLog sketches of one batch's visitors.
+
+    The estimate-only counterpart of the exact running count: no per-visitor
+    state is kept, each batch writes one small sketch per app under its
+    batch id (a replay rewrites it), and the running estimate merges them.
+    """
+
+    def __init__(self, output: str, column: str = "value"):
+        self.output, self.column = output, column
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        parsed, _ = split_access_log(batch, self.column)
+        write_batch(visitor_sketches(parsed), self.output, batch_id)
+
+
+def running_visitor_estimates(stream: DataFrame, output: str, checkpoint: str,
+                              available_now: bool = True) -> StreamingQuery:
+    writer = foreach_batch(stream, VisitorSketchBatches(output))
+    return run_available(writer, checkpoint) if available_now else start(writer, checkpoint)
+
+
+def current_visitor_estimates(spark: SparkSession, output: str) -> DataFrame:
+    """``app, iv_est`` over every batch written so far."""
+    return merge_visitor_sketches(read_batches(spark, output, "app STRING, sketch BINARY"))

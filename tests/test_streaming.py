@@ -162,3 +162,14 @@ def test_files_per_batch(spark, scratch_dir):
     counts.running_word_counts(_stream(spark, src), out, cp, "update", files_per_batch=1)
     assert len(glob.glob(f"{out}/batch_id=0/part-*")) == 1
     assert {r.word for r in counts.final_running_counts(spark, out, "update").collect()} == set("abcdefghijkl")
+
+
+def test_running_visitor_estimates(spark, scratch_dir):
+    src, out, cp = (os.path.join(scratch_dir, x) for x in ("src", "out", "cp"))
+    # Made-up log lines: 300 visitors of one app over two drops, with repeats across drops.
+    _drop_lines(spark, src, [f"10.0.0.{i % 200} /shop/a 200" for i in range(400)])
+    counts.running_visitor_estimates(_stream(spark, src), out, cp)
+    _drop_lines(spark, src, [f"10.0.1.{i} /shop/b 200" for i in range(100)] + ["10.0.0.1 /shop/a"])
+    counts.running_visitor_estimates(_stream(spark, src), out, cp)
+    est = {r.app: r.iv_est for r in counts.current_visitor_estimates(spark, out).collect()}
+    assert abs(est["shop"] - 300) <= 15
