@@ -79,7 +79,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--master", help="Spark master for local runs, e.g. local[8]")
     stream = sub.add_parser("stream", help="run a streaming job over a folder of arriving files")
-    stream.add_argument("job", choices=["word-counts", "page-views", "visitors", "consume"])
+    stream.add_argument("job", choices=["word-counts", "page-views", "visitors", "visitor-estimates", "consume"])
     stream.add_argument("--source", required=True, help="folder of arriving Parquet files")
     stream.add_argument("--output", required=True)
     stream.add_argument("--checkpoint", required=True)
@@ -149,6 +149,8 @@ def _stream(spark, args) -> None:
         elif args.job == "word-counts":
             query = counts.running_word_counts(lines, args.output, args.checkpoint, args.mode, available_now=once,
                                                files_per_batch=args.files_per_batch)
+        elif args.job == "visitor-estimates":
+            query = counts.running_visitor_estimates(lines, args.output, args.checkpoint, available_now=once)
         elif args.job == "page-views":
             query = counts.running_page_views(lines, args.output, args.checkpoint, available_now=once,
                                               files_per_batch=args.files_per_batch)

@@ -44,3 +44,14 @@ def test_stream_consume_reconciled(spark, sf_small, scratch_dir):
     got = read_messages(spark, out).select("topic", "part_id", "msg_offset").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
     assert len(got) > 0
+
+
+def test_stream_visitor_estimates(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "src")
+    # Made-up log lines.
+    spark.createDataFrame([(f"10.0.0.{i} /shop/a 200",) for i in range(50)], "value string").write.parquet(src)
+    out, cp = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
+    assert main(["stream", "visitor-estimates", "--source", src, "--output", out, "--checkpoint", cp]) == 0
+    from kelpie.streaming.counts import current_visitor_estimates
+
+    assert {r.app: r.iv_est for r in current_visitor_estimates(spark, out).collect()} == {"shop": 50}
