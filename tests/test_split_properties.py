@@ -74,3 +74,26 @@ def test_access_parse_matches_brute_force(spark):
 @given(st.lists(st.text(alphabet=ALPHABET, max_size=10), min_size=1, max_size=40))
 def test_split_property(spark, lines):
     _check_split(spark, lines, " ")
+
+
+def _strict(text, bits):
+    import re as _re
+
+    if text is None or not _re.fullmatch(r"[+-]?[0-9]+", text):
+        return None
+    value = int(text)
+    return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+
+
+def test_strict_integers_match_brute_force(spark):
+    from kelpie.functions.text import strict_int, strict_long
+
+    rng = random.Random(5)
+    pieces = ["", "+", "-", "0", "7", "007", " ", "\t", "x", "1.5", "\n",
+              "2147483647", "2147483648", "-2147483648", "-2147483649",
+              "9223372036854775807", "9223372036854775808", "-9223372036854775808", "99999999999999999999"]
+    texts = [None] + pieces + ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 3))) for _ in range(1500)]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    for r in df.select("s", strict_int("s").alias("i"), strict_long("s").alias("l")).collect():
+        assert r.i == _strict(r.s, 32), repr(r.s)
+        assert r.l == _strict(r.s, 64), repr(r.s)
