@@ -11,16 +11,24 @@ as not parseable.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 # Variant type names of JSON integers that fit in 64 bits.
 _INTEGER_VARIANTS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+# Spark's JSON parsers stop after the first complete value and ignore what
+# follows, so '{"a": 1}}' would pass for an object.  Each text is parsed as
+# the first element of a two-element array whose second element is this
+# marker: trailing content then breaks the array or shifts the marker.
+_END_VALUE = "\x00end-of-value"
+_END_JSON = json.dumps(_END_VALUE)
 
 
 def _path(name: str) -> str:
-    return "$['" + name.replace("'", "\\'") + "']"
+    return "$[0]['" + name.replace("'", "\\'") + "']"
 
 
 def _field(v: Column, name: str, data_type) -> Column:
@@ -44,8 +52,14 @@ def with_json_fields(df: DataFrame, column: str, schema: StructType | str, keep:
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     keep = list(keep or [])
-    parsed = df.select(*keep, F.col(column), F.try_parse_json(F.col(column)).alias("_v"))
-    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+    wrapped = F.concat(F.lit("["), F.col(column), F.lit("," + _END_JSON + "]"))
+    parsed = df.select(*keep, F.col(column), F.try_parse_json(wrapped).alias("_v"))
+    single = (
+        (F.try_variant_get("_v", "$[1]", "string") == F.lit(_END_VALUE))
+        & F.try_variant_get("_v", "$[2]", "variant").isNull()
+    )
+    first = F.try_variant_get("_v", "$[0]", "variant")
+    is_object = F.coalesce(single & F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
     parsed = parsed.select(*keep, column, "_v", is_object.alias(object_flag))
     fields = [
         F.when(F.col(object_flag), _field(F.col("_v"), f.name, f.dataType)).cast(f.dataType).alias(f.name)

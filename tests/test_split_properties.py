@@ -97,3 +97,50 @@ def test_strict_integers_match_brute_force(spark):
     for r in df.select("s", strict_int("s").alias("i"), strict_long("s").alias("l")).collect():
         assert r.i == _strict(r.s, 32), repr(r.s)
         assert r.l == _strict(r.s, 64), repr(r.s)
+
+
+def _decode(line):
+    import json as _json
+
+    def reject(_):
+        raise ValueError("not JSON")
+
+    try:
+        obj = _json.loads(line, parse_constant=reject)
+    except ValueError:
+        return (None, None, True)
+    if not isinstance(obj, dict):
+        return (None, None, True)
+    country = obj.get("country")
+    if isinstance(country, bool):
+        country = "true" if country else "false"
+    elif country is not None and not isinstance(country, str):
+        country = None if isinstance(country, (dict, list)) else str(country)
+    num = obj.get("num")
+    ok = isinstance(num, int) and not isinstance(num, bool) and -(2 ** 63) <= num < 2 ** 63
+    return (country, num if ok else None, False)
+
+
+def test_json_decoding_matches_brute_force(spark):
+    from kelpie.plans.records import decode_json_objects
+
+    rng = random.Random(9)
+    # Made-up record lines, cut and altered at random.
+    bases = ['{"country": "CN", "num": 12}', '{"num": "5", "country": "é"}', '{"country": null, "num": -3}',
+             '{"num": 1.5}', '{"num": 99999999999999999999}', '[1, 2]', '{"country": "\\u00e9", "num": 0}',
+             '  {"num": 7}  ', '{"country": 5}', '"text"', '{}', '{"num": 1e3}']
+    lines = []
+    for _ in range(800):
+        base = rng.choice(bases)
+        cut = rng.random()
+        if cut < 0.2:
+            base = base[: rng.randint(0, len(base))]
+        elif cut < 0.3:
+            base = base + rng.choice(["}", " ", "x", ","])
+        lines.append(base)
+    lines = [x for x in lines if x != ""]
+    df = spark.createDataFrame([(x,) for x in lines], "value string")
+    got = decode_json_objects(df, "country STRING, num BIGINT").collect()
+    for line, r in zip(lines, got):
+        country, num, corrupt = _decode(line)
+        assert (r.country, r.num, r.corrupt_record is not None) == (country, num, corrupt), repr(line)
