@@ -144,3 +144,15 @@ def test_json_decoding_matches_brute_force(spark):
     for line, r in zip(lines, got):
         country, num, corrupt = _decode(line)
         assert (r.country, r.num, r.corrupt_record is not None) == (country, num, corrupt), repr(line)
+
+
+def test_blank_matches_brute_force(spark):
+    from kelpie.functions.text import blank, normalize_nulls
+
+    rng = random.Random(13)
+    chars = ["\x00", "\x1f", " ", "\t", "\n", "\r", "\x7f", " ", "a", "n", "u", "l"]
+    texts = [None, "", "null", "NULL"] + ["".join(rng.choice(chars) for _ in range(rng.randint(0, 4))) for _ in range(1500)]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    for r in df.select("s", blank("s").alias("b"), normalize_nulls("s").alias("n")).collect():
+        assert r.b == (r.s is None or all(ord(c) <= 0x20 for c in r.s)), repr(r.s)
+        assert r.n == (None if r.s in (None, "", "null") else r.s), repr(r.s)
