@@ -156,3 +156,44 @@ def test_blank_matches_brute_force(spark):
     for r in df.select("s", blank("s").alias("b"), normalize_nulls("s").alias("n")).collect():
         assert r.b == (r.s is None or all(ord(c) <= 0x20 for c in r.s)), repr(r.s)
         assert r.n == (None if r.s in (None, "", "null") else r.s), repr(r.s)
+
+
+def _tuple_reports(lines):
+    def parse(body):
+        parts = java_split(body, ",")
+        if len(parts) < 2:
+            return None
+        num = _strict(parts[1], 32)
+        return None if num is None else (parts[0], num)
+
+    def order(rows, text):
+        # word descending (code points), then num ascending, then the text ascending
+        rows = sorted(rows, key=lambda r: r[text])
+        rows = sorted(rows, key=lambda r: r[2])
+        return sorted(rows, key=lambda r: [-ord(c) for c in r[1]] + [float("inf")])
+
+    strict, loose = [], []
+    for line in lines:
+        body = line[1:-1] if len(line) >= 2 else ""
+        if line.startswith("(") and line.endswith(")") and parse(body):
+            strict.append((line, *parse(body)))
+        if "(" in line and ")" in line and parse(body):
+            loose.append((body, *parse(body)))
+    return order(strict, 0), order(loose, 0)
+
+
+def test_tuple_sorts_match_brute_force(spark, tmp_path):
+    from kelpie.plans import words
+
+    rng = random.Random(21)
+    # Made-up tuple lines.
+    bits = ["(", ")", ",", "a", "b", "B", "é", "1", "0", "-", "+", " ", "x"]
+    lines = ["".join(rng.choice(bits) for _ in range(rng.randint(2, 9))) for _ in range(3000)]
+    lines += ["(a,1)"] * 3 + ["(b,10)", "(b,9)", "x(c,1)", "(a,2147483648)"]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.parquet(str(tmp_path / "tuple_lines.parquet"))
+    strict, loose = _tuple_reports(lines)
+    got_strict = sorted(words.secondary_sort_report(spark, str(tmp_path)).collect(), key=lambda r: r.pos)
+    got_loose = sorted(words.secondary_sort_loose_report(spark, str(tmp_path)).collect(), key=lambda r: r.pos)
+    assert [r.pos for r in got_strict] == list(range(1, len(strict) + 1))
+    assert [(r.line, r.word, r.num) for r in got_strict] == strict
+    assert [(r.body, r.word, r.num) for r in got_loose] == loose
