@@ -128,14 +128,15 @@ def app_json_country_report(spark: SparkSession, data_dir: str, output: str | No
                             files: int = 2) -> DataFrame:
     """Records per country from JSON Lines, written as 'country == count' lines.
 
-    The aggregate is merged into at most ``files`` partitions before the
-    write, so the output folder holds at most that many files.
+    The (country-sized) result is redistributed into at most ``files``
+    partitions before the write, so the output folder holds at most that
+    many files while the aggregation itself stays parallel.
     """
     decoded = decode_json_objects(read_table(spark, data_dir, "app_json"), "country STRING")
     report = json_country_counts(decoded)
     if output is None:
         return report
-    text_sink(coalesce_output(report.select("line"), files), output)
+    text_sink(coalesce_output(report.select("line"), files, shuffle=True), output)
     return report
 
 

@@ -117,9 +117,12 @@ def orc_sink(df: DataFrame, path: str, schema: StructType | str) -> None:
     bound.write.mode("overwrite").orc(path)
 
 
-def coalesce_output(df: DataFrame, n: int) -> DataFrame:
-    """Merge into at most ``n`` partitions (so at most ``n`` files) without a shuffle.
+def coalesce_output(df: DataFrame, n: int, shuffle: bool = False) -> DataFrame:
+    """At most ``n`` partitions, so at most ``n`` files when written.
 
-    Meant for small, already aggregated results only.
+    Without ``shuffle`` partitions are merged in place, which also runs the
+    stage that produced them in ``n`` tasks.  With ``shuffle`` the (small)
+    result is redistributed instead, so an aggregation before it keeps its
+    parallelism.
     """
-    return df.coalesce(n)
+    return df.repartition(n) if shuffle else df.coalesce(n)
