@@ -106,18 +106,40 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "stream":
         _stream(spark, args)
         return 0
+    from kelpie.report import JobReport
+
     fn = JOBS[args.job]
+    params = inspect.signature(fn).parameters
     kwargs = {}
     if args.output:
-        if "output" not in inspect.signature(fn).parameters:
+        if "output" not in params:
             parser.error(f"{args.job} writes no output")
         kwargs["output"] = args.output
+    report = JobReport() if "report" in params else None
+    if report is not None:
+        kwargs["report"] = report
     result = fn(spark, args.data, **kwargs)
     if args.show or not args.output:
         result.show(args.show or 20, truncate=False)
+    elif report is not None and not report.observations:
+        result.count()
+    if report is not None:
+        _print_report(report)
     return 0
 
 
+def _print_report(report) -> None:
+    """Side counts of a job: observed metrics, and the row count of each side table."""
+    for name, obs in report.observations.items():
+        print(f"{name}: " + ", ".join(f"{k}={v}" for k, v in sorted(obs.get.items())))
+    for name, frame in report.frames.items():
+        head = frame.limit(2).collect()
+        if len(head) == 1 and len(frame.columns) <= 3:
+            print(f"{name}: " + ", ".join(f"{k}={v}" for k, v in head[0].asDict().items()))
+        else:
+            print(f"{name}: {frame.count()} rows")
+
+
 def _stream(spark, args) -> None:
     from pyspark.sql import functions as F
 

@@ -55,3 +55,12 @@ def test_stream_visitor_estimates(spark, scratch_dir):
     from kelpie.streaming.counts import current_visitor_estimates
 
     assert {r.app: r.iv_est for r in current_visitor_estimates(spark, out).collect()} == {"shop": 50}
+
+
+def test_run_prints_side_counts(spark, sf_small, scratch_dir, capsys):
+    out = os.path.join(scratch_dir, "pv2")
+    assert main(["run", "page_view_report", "--data", sf_small, "--output", out]) == 0
+    printed = capsys.readouterr().out
+    assert "page_views: lines=" in printed and "malformed=" in printed
+    assert main(["run", "parse_records", "--data", sf_small, "--show", "3"]) == 0
+    assert "rejected:" in capsys.readouterr().out
