@@ -197,3 +197,24 @@ def test_tuple_sorts_match_brute_force(spark, tmp_path):
     assert [r.pos for r in got_strict] == list(range(1, len(strict) + 1))
     assert [(r.line, r.word, r.num) for r in got_strict] == strict
     assert [(r.body, r.word, r.num) for r in got_loose] == loose
+
+
+def test_parity_route_matches_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    from kelpie.plans.messages import parity_route
+
+    rng = random.Random(31)
+    # Made-up record names.
+    bits = ["a", "_", "1", "2", "-", "+", "0", " ", "9", "x"]
+    texts = [None, "", "_", "a_", "a_-3", "a_12_19", "a_2147483648"] + [
+        "".join(rng.choice(bits) for _ in range(rng.randint(1, 8))) for _ in range(1500)]
+    df = spark.createDataFrame([(t,) for t in texts], "data string")
+    for r in df.select("data", parity_route(F.col("data")).alias("p")).collect():
+        if r.data is None:
+            expected = None
+        else:
+            parts = java_split(r.data, "_")
+            n = _strict(parts[1], 32) if len(parts) >= 2 else None
+            expected = None if n is None else n % 2
+        assert r.p == expected, repr(r.data)
