@@ -1,0 +1,40 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+import atexit
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kelpie.session import has_shared_dir, shared_dir
+
+_made: list[tuple[SparkSession, str]] = []
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet and read it back.
+
+    The rows are computed once, later steps don't depend on the executors
+    that made them, and values that differ between runs of a task (row ids,
+    sampled ranges) stay fixed.  The table lies below ``spark.checkpoint.dir``,
+    or below the warehouse where that is unset, and goes when Python ends.
+    """
+    spark = df.sparkSession
+    root = shared_dir(spark) if has_shared_dir(spark) else spark.conf.get("spark.sql.warehouse.dir")
+    path = f"{root.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    if not _made:
+        atexit.register(_remove_made)
+    _made.append((spark, path))
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove_made() -> None:
+    for spark, path in _made:
+        context = spark.sparkContext
+        if context._jsc is None:
+            continue
+        target = context._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
+    _made.clear()
