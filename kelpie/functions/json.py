@@ -4,9 +4,7 @@
 ``try_variant_get``.  Unlike ``from_json``, this tells a JSON integer from
 a string or a fraction (``schema_of_variant``), and a wrongly typed field
 nulls only that field rather than marking the whole record corrupt.
-With ``spark.sql.variant.allowDuplicateKeys`` (set by ``build_session``) a
-repeated key keeps its last value; without it such an object is treated
-as not parseable.
+A repeated key keeps its last value, as in Spark's JSON reader.
 """
 
 from __future__ import annotations
@@ -31,24 +29,30 @@ def _path(name: str) -> str:
     return "$[0]['" + name.replace("'", "\\'") + "']"
 
 
-def _field(v: Column, name: str, data_type) -> Column:
+def _field(v: Column, name: str, data_type, strict_text: bool) -> Column:
     path = _path(name)
     if isinstance(data_type, IntegralType):
         raw = F.try_variant_get(v, path, "variant")
         return F.when(F.schema_of_variant(raw).isin(*_INTEGER_VARIANTS),
                       F.try_variant_get(v, path, data_type.simpleString()))
+    if isinstance(data_type, StringType) and strict_text:
+        kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+        return F.when(kind == "STRING", F.try_variant_get(v, path, "string"))
     if isinstance(data_type, StringType):
         return F.try_variant_get(v, path, "string")
     return F.try_variant_get(v, path, data_type.simpleString())
 
 
 def with_json_fields(df: DataFrame, column: str, schema: StructType | str, keep: list[str] | None = None,
-                     object_flag: str = "_is_object") -> DataFrame:
+                     object_flag: str = "_is_object", strict_text: bool = False) -> DataFrame:
     """``keep`` columns, ``column``, a flag for 'is a JSON object' and the schema's fields.
 
     Fields are null unless the value is a JSON object; missing keys and
-    JSON null give null.
+    JSON null give null.  With ``strict_text``, so does a text field whose
+    value is no JSON string; otherwise it is rendered as text.
     """
+    # Without this setting Spark rejects an object that repeats a key.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     keep = list(keep or [])
@@ -62,7 +66,7 @@ def with_json_fields(df: DataFrame, column: str, schema: StructType | str, keep:
     is_object = F.coalesce(single & F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
     parsed = parsed.select(*keep, column, "_v", is_object.alias(object_flag))
     fields = [
-        F.when(F.col(object_flag), _field(F.col("_v"), f.name, f.dataType)).cast(f.dataType).alias(f.name)
+        F.when(F.col(object_flag), _field(F.col("_v"), f.name, f.dataType, strict_text)).cast(f.dataType).alias(f.name)
         for f in schema.fields
     ]
     return parsed.select(*keep, column, object_flag, *fields)

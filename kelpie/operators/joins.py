@@ -1,63 +1,25 @@
-"""Joins against small lookup tables, semi-joins and cogroup.
+"""Semi-joins with a list of keys, and cogroup.
 
-Broadcasting is only ever applied behind a measured bound: ``bounded_broadcast``
-counts the candidate side (stopping at the limit) and hints a broadcast
-only when it is under the limit.  Past the limit the join stays a shuffle
-join, where adaptive execution splits skewed partitions.
+Joins carry no broadcast hint: Spark broadcasts a side whose measured size
+is below ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles
+both, splitting skewed partitions.  Nothing is cached, so every call reads
+its tables as they are.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table (in rows) shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads no more than needed)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint if it holds at most ``max_rows`` rows.
-
-    The candidate is persisted before it is counted, so the count and the
-    broadcast build share one computation; a candidate over the limit is
-    released again and joined by shuffle.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if row_count_at_most(kept, max_rows):
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
-
-
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: str | list[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Equi-join ``facts`` with a lookup table, broadcasting it when small.
-
-    Null keys never match, so with ``how='left'`` a null key is a miss.
-    """
-    return facts.join(bounded_broadcast(lookup, max_rows), on, how)
-
-
-def keep_listed(df: DataFrame, keys: DataFrame, on: str | list[str],
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def keep_listed(df: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
     """Rows of ``df`` whose key appears in ``keys`` (a left semi-join).
 
     Each listed key keeps all of its rows; null keys are never kept.
     """
     cols = [on] if isinstance(on, str) else list(on)
     listed = keys.select(*cols).where(all_not_null(cols)).distinct()
-    return df.join(bounded_broadcast(listed, max_rows), cols, "left_semi")
+    return df.join(listed, cols, "left_semi")
 
 
 def cogroup(

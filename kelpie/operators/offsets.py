@@ -2,20 +2,14 @@
 
 Positions are *next offsets to read* (exclusive ends).  All tables here
 hold one row per topic partition (or per group and partition), so they are
-metadata-sized; they are still broadcast only behind a measured bound.
+small next to the log.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kelpie.operators.joins import bounded_broadcast, row_count_at_most
-
-# Largest number of consumer groups expanded over the partitions of a log.
-GROUP_LIMIT = 100_000
-
 
 def partition_summary(log: DataFrame) -> DataFrame:
     """Per (topic, part_id): earliest offset, end (largest + 1), messages, gaps, time span."""
@@ -66,38 +60,38 @@ def reconcile(saved: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def group_ids(saved: DataFrame, limit: int = GROUP_LIMIT) -> list[str]:
-    """Distinct consumer groups of a position table (bounded, checked)."""
-    groups = saved.select("group_id").distinct()
-    if not row_count_at_most(groups, limit):
-        raise ValueError(f"more than {limit} consumer groups")
-    return sorted(r.group_id for r in groups.collect())
-
-
 def consumer_lag(log: DataFrame, saved: DataFrame) -> DataFrame:
     """Per group and log partition: saved, earliest, end and start offsets, pending and skipped.
 
-    Groups are a short list, so each partition row is expanded over them
-    with ``explode`` instead of a cross join.  ``pending`` joins the log's
-    offsets with the (broadcast) start table and counts qualifying rows
-    with partial aggregation, so compaction gaps are not counted.
+    ``pending`` counts retained messages, so compaction gaps don't matter.
+    Each message is counted once, in the interval between two of its
+    partition's start offsets that it falls into; a group's pending messages
+    are the sum of the intervals from its own start on.
     """
     summary = partition_summary(log).select("topic", "part_id", "earliest_offset", "end_offset")
-    groups = group_ids(saved)
-    rows = summary.select(F.explode(F.array(*[F.lit(g) for g in groups]).cast("array<string>")).alias("group_id"), "*")
+    # One row with the ids of all groups, each of which reports on every partition.
+    groups = saved.agg(F.collect_set("group_id").alias("groups"))
+    rows = summary.crossJoin(groups).select(F.explode("groups").alias("group_id"), *summary.columns)
     positions = saved.select("group_id", "topic", "part_id", F.col("until_offset").alias("saved_offset"))
     rows = rows.join(positions, ["group_id", "topic", "part_id"], "left")
     rows = rows.withColumn("start_offset", F.greatest("saved_offset", "earliest_offset"))
-    # One row per group and partition, used twice below: kept so that the
-    # log is summarised once.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    starts = rows.select("group_id", "topic", "part_id", "start_offset")
-    pending = (
+    starts = rows.groupBy("topic", "part_id").agg(F.sort_array(F.collect_set("start_offset")).alias("starts"))
+    passed = F.size(F.filter("starts", lambda s: s <= F.col("msg_offset")))
+    intervals = (
         log.select("topic", "part_id", "msg_offset")
-        .join(bounded_broadcast(starts), ["topic", "part_id"])
-        .where(F.col("msg_offset") >= F.col("start_offset"))
+        .join(starts, ["topic", "part_id"])
+        .groupBy("topic", "part_id", passed.alias("interval"))
+        .agg(F.count(F.lit(1)).alias("n"), F.first("starts").alias("starts"))
+        .where("interval > 0")
+    )
+    # An interval's start is that of every group that is pending there, or later than it.
+    intervals = intervals.select("topic", "part_id", F.get("starts", F.col("interval") - 1).alias("since"), "n")
+    pending = (
+        rows.select("group_id", "topic", "part_id", "start_offset")
+        .join(intervals, ["topic", "part_id"])
+        .where("since >= start_offset")
         .groupBy("group_id", "topic", "part_id")
-        .agg(F.count(F.lit(1)).alias("pending"))
+        .agg(F.sum("n").alias("pending"))
     )
     out = rows.join(pending, ["group_id", "topic", "part_id"], "left")
     return out.select(
@@ -154,7 +148,7 @@ def vanished_partitions(summary: DataFrame, saved: DataFrame, group: str, topic:
 
 def checked_starts(summary: DataFrame, saved: DataFrame, group: str, topic: str) -> DataFrame:
     """Starts raised to the earliest retained offset; refuses vanished saved partitions."""
-    missing = vanished_partitions(summary, saved, group, topic).limit(20).collect()
+    missing = vanished_partitions(summary, saved, group, topic).collect()
     if missing:
         names = ", ".join(f"{r.topic}-{r.part_id}" for r in missing)
         raise RuntimeError(f"saved partitions missing from the log for group {group}: {names}")
@@ -164,6 +158,11 @@ def checked_starts(summary: DataFrame, saved: DataFrame, group: str, topic: str)
 
 
 def from_starts(log: DataFrame, starts: DataFrame) -> DataFrame:
-    """Messages at or after their partition's start (partitions without a start are dropped)."""
-    table = bounded_broadcast(starts.select("topic", "part_id", "start_offset"))
-    return log.join(table, ["topic", "part_id"]).where(F.col("msg_offset") >= F.col("start_offset")).drop("start_offset")
+    """Messages of the topics in ``starts``, at or after their partition's start.
+
+    A partition without a start is new since the starts were taken and is
+    read from its first message.
+    """
+    topics = starts.select("topic").distinct()
+    known = log.join(topics, "topic", "left_semi").join(starts.select("topic", "part_id", "start_offset"), ["topic", "part_id"], "left")
+    return known.where(F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))).drop("start_offset")

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpie.functions.text import blank, normalize_nulls, nth_piece, piece_count
-from kelpie.operators.joins import bounded_broadcast
 from kelpie.plans.duck import TAB, split_sql
 from kelpie.report import JobReport, observe_into
 from kelpie.sources.files import orc_sink, read_declared
@@ -74,7 +73,7 @@ def facts_per_code(facts: DataFrame, *keys: str) -> DataFrame:
 def match_counts(per_code: DataFrame, dictionary: DataFrame, *keys: str) -> DataFrame:
     """``matched, unmatched`` per ``keys`` from per-code counts."""
     codes = dictionary.select("code", F.lit(True).alias("_hit"))
-    joined = per_code.join(bounded_broadcast(codes), "code", "left")
+    joined = per_code.join(codes, "code", "left")
     return joined.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(F.col("_hit"), F.col("n"))), F.lit(0)).cast("bigint").alias("matched"),
         F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("unmatched"),
@@ -109,14 +108,14 @@ def enriched_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``code, country, facts``: matched fact rows per dictionary code."""
     per_code = facts_per_code(_facts(spark, data_dir)).where(F.col("code").isNotNull())
     dictionary = _dictionary(spark, data_dir).select("code", F.col("name").alias("country"))
-    joined = per_code.join(bounded_broadcast(dictionary), "code", "inner")
+    joined = per_code.join(dictionary, "code", "inner")
     return joined.select("code", "country", F.col("n").alias("facts"))
 
 
 def enrich_facts(facts: DataFrame, dictionary: DataFrame, report: JobReport | None = None) -> DataFrame:
     """``code, country`` per matching fact, hit and miss counts observed in the same pass."""
     lookup = dictionary.select("code", F.col("name").alias("country"))
-    probed = facts.select(normalize_nulls("country").alias("code")).join(bounded_broadcast(lookup), "code", "left")
+    probed = facts.select(normalize_nulls("country").alias("code")).join(lookup, "code", "left")
     probed = observe_into(
         probed, report, "enrichment",
         F.count_if(F.col("country").isNotNull()).alias("matched"),

@@ -49,7 +49,8 @@ def parity_route(data: F.Column) -> F.Column:
 
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records = _log(spark, data_dir).where(F.col("topic") == "records")
-    return payload_decode(records, RECORD_PAYLOAD, "value", keep=["topic", "part_id", "msg_offset"])
+    # A number or a list in place of the text is no data.
+    return payload_decode(records, RECORD_PAYLOAD, "value", strict_text=True, keep=["topic", "part_id", "msg_offset"])
 
 
 # ---------------------------------------------------------------- jobs
@@ -110,9 +111,10 @@ def assigned_partitions_read(spark: SparkSession, data_dir: str,
     """Messages of the assigned (topic, part_id) list only; default: every records partition."""
     log = _log(spark, data_dir)
     if assignments is None:
-        listed = log.where(F.col("topic") == "records").select("topic", "part_id").distinct()
-    else:
-        listed = spark.createDataFrame(assignments, "topic STRING, part_id INT")
+        return log.where(F.col("topic") == "records").select(*MESSAGE_COLUMNS)
+    listed = spark.createDataFrame(assignments, "topic STRING, part_id INT")
+    # The scan skips the other topics.
+    log = log.where(F.col("topic").isin(sorted({topic for topic, _ in assignments})))
     return keep_listed(log, listed, ["topic", "part_id"]).select(*MESSAGE_COLUMNS)
 
 

@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 from kelpie.functions.json import with_json_fields
 from kelpie.functions.text import fail_if_malformed, format_rows, nth_piece, piece_count, strict_int, strict_long
 from kelpie.operators.aggregates import group_count, sql_view
-from kelpie.operators.joins import bounded_broadcast
 from kelpie.plans.duck import SPACE, TAB, signed_digits_sql, split_sql
 from kelpie.plans.enrichment import build_dictionary
 from kelpie.report import JobReport
@@ -179,7 +178,7 @@ def app_records_by_country_name(spark: SparkSession, data_dir: str, report: JobR
     good, _ = split_records(read_table(spark, data_dir, "app_lines"))
     per_code = good.groupBy(F.col("country").alias("code")).agg(F.count(F.lit(1)).alias("records"))
     dictionary = build_dictionary(read_table(spark, data_dir, "country_codes"))
-    joined = per_code.join(bounded_broadcast(dictionary.select("code", F.col("name").alias("country"))), "code", "left")
+    joined = per_code.join(dictionary.select("code", F.col("name").alias("country")), "code", "left")
     if report is not None:
         report.frame("unmatched", joined.where(F.col("country").isNull())
                      .agg(F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("unmatched")))

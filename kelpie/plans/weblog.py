@@ -220,11 +220,25 @@ def page_view_report(
     if output is None:
         return pv
     text_sink(pv.select(format_rows("%s\t%s\t%d", "app", "page", "pv").alias("value")), output)
-    written = spark.read.text(output)
-    fields = F.split(F.col("value"), "\t", -1)
-    return written.select(
-        F.get(fields, 0).alias("app"), F.get(fields, 1).alias("page"), F.get(fields, 2).cast("bigint").alias("pv")
+    # Pages may hold tabs and line ends, so the lines can't be read back as rows.
+    return pv
+
+
+def page_views_by_status(spark: SparkSession, data_dir: str, report: JobReport | None = None) -> DataFrame:
+    """``app, status, pv``: page views per app and HTTP status.
+
+    ``status`` is null where the third field isn't three ASCII digits or is missing.
+    ``report`` observes the line and malformed-line counts as ``statuses``.
+    """
+    line = F.col("value")
+    lines = observe_into(
+        read_table(spark, data_dir, "access_lines"), report, "statuses",
+        F.count(F.lit(1)).alias("lines"), F.count_if(~well_formed(line)).alias("malformed"),
     )
+    field = F.get(F.split(line, " ", 4), 2)
+    status = F.when(field.rlike(r"\A[0-9]{3}\z"), field).cast("int").alias("status")
+    views = lines.where(well_formed(line)).select(fields(line)[1], status)
+    return views.groupBy("app", "status").agg(F.count(F.lit(1)).alias("pv"))
 
 
 def visitor_report(
@@ -282,6 +296,11 @@ MALFORMED_ACCESS_LINES_SQL = _PARSED_SQL + "\nSELECT line, reason FROM staged WH
 PAGE_VIEWS_SQL = _PARSED_SQL + """
 SELECT app, page, CAST(count(*) AS BIGINT) AS pv FROM staged WHERE reason IS NULL GROUP BY app, page"""
 
+PAGE_VIEWS_BY_STATUS_SQL = _PARSED_SQL + """
+SELECT app, CASE WHEN regexp_full_match(parts[3], '[0-9]{3}') THEN CAST(parts[3] AS INTEGER) END AS status,
+       CAST(count(*) AS BIGINT) AS pv
+FROM staged WHERE reason IS NULL GROUP BY ALL"""
+
 DISTINCT_VISITORS_SQL = _PARSED_SQL + """
 SELECT app, CAST(count(DISTINCT ip) AS BIGINT) AS iv FROM staged WHERE reason IS NULL GROUP BY app"""
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from kelpie.functions.text import nth_piece, piece_count, strict_int
 from kelpie.operators.aggregates import cached_count, tokenize, word_count
 from kelpie.operators.ordering import (
-    partition_profile,
     route_to_partitions,
     threshold_route,
     with_global_position,
@@ -64,14 +63,9 @@ def sorted_routed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routed_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per routed partition: distinct words, their occurrences, smallest and largest word."""
-    routed = sorted_routed_word_count(spark, data_dir)
-    prof = partition_profile(routed, "word", "cnt")
-    return prof.select(
-        F.col("part_no").cast("int").alias("part_no"),
-        F.col("rows").alias("words"),
-        F.col("weight").alias("occurrences"),
-        F.col("min_value").alias("min_word"),
-        F.col("max_value").alias("max_word"),
+    return routed_word_counts(spark, data_dir).groupBy("part_no").agg(
+        F.count(F.lit(1)).alias("words"), F.sum("cnt").cast("bigint").alias("occurrences"),
+        F.min("word").alias("min_word"), F.max("word").alias("max_word"),
     )
 
 

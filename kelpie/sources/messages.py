@@ -106,7 +106,7 @@ def payload_encode(df: DataFrame, cols: list[str], name: str = "payload") -> Dat
 
 
 def payload_decode(df: DataFrame, schema: StructType | str, column: str = "value",
-                   keep: list[str] | None = None) -> DataFrame:
+                   keep: list[str] | None = None, strict_text: bool = False) -> DataFrame:
     """Decode JSON payloads into ``schema`` fields plus ``corrupt``.
 
     A null payload gives null fields and ``corrupt = false``; a payload that
@@ -114,6 +114,6 @@ def payload_decode(df: DataFrame, schema: StructType | str, column: str = "value
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    decoded = with_json_fields(df, column, schema, keep)
+    decoded = with_json_fields(df, column, schema, keep, strict_text=strict_text)
     corrupt = F.col(column).isNotNull() & ~F.col("_is_object")
     return decoded.select(*(keep or []), *[f.name for f in schema.fields], corrupt.alias("corrupt"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -68,6 +69,17 @@ def foreach_batch(stream: DataFrame, fn: BatchFn, output_mode: str = "append") -
     return stream.writeStream.outputMode(output_mode).foreachBatch(fn)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a Parquet table; failures other than its absence are raised."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows of a batch table, with their ``batch_id``."""
     return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(path)
@@ -86,7 +98,8 @@ def latest_per_key(batches: DataFrame, keys: list[str], values: list[str]) -> Da
 
 def last_batch(batches: DataFrame) -> DataFrame:
     """Rows of the batch with the largest id (the full state of a complete-mode job)."""
-    top = batches.agg(F.max("batch_id").alias("_top"))
-    return batches.join(F.broadcast(top), F.col("batch_id") == F.col("_top")).drop("_top")
+    # Known before the rows are read, the id prunes the folders of all other batches.
+    top = batches.agg(F.max("batch_id")).first()[0]
+    return batches.where(F.col("batch_id") == F.lit(top))
 
 
