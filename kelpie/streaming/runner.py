@@ -22,15 +22,6 @@ BatchFn = Callable[[DataFrame, int], None]
 DEFAULT_TRIGGER = "5 seconds"
 
 
-def stream_transform(stream: DataFrame, fn: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a stateless DataFrame function to every micro-batch of a stream.
-
-    Stateless functions compose directly with the streaming plan; a function
-    needing batch-wide actions belongs in a ``foreachBatch`` body instead.
-    """
-    return stream.transform(fn)
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int, files: int | None = None) -> None:
     """Replace the folder of one batch with ``df``.
 
