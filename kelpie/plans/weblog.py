@@ -283,7 +283,7 @@ WITH pieces AS (
 ), segs AS (
     SELECT line, parts, {split_sql('parts[2]', SLASH)} AS segs FROM pieces
 ), staged AS (
-    SELECT line, parts[1] AS ip, segs[2] AS app, segs[3] AS page,
+    SELECT line, parts, parts[1] AS ip, segs[2] AS app, segs[3] AS page,
            CASE WHEN len(parts) < 1 THEN 'ip' WHEN len(parts) < 2 THEN 'path'
                 WHEN len(segs) < 2 THEN 'app' WHEN len(segs) < 3 THEN 'page' END AS reason
     FROM segs
