@@ -20,7 +20,7 @@ import argparse
 import inspect
 import sys
 
-from kelpie.plans import enrichment, keyed, messages, records, weblog, words
+from kelpie.plans import enrichment, keyed, messages, records, visits, weblog, words
 
 JOBS = {
     "app_traffic": weblog.app_traffic_report,
@@ -31,6 +31,12 @@ JOBS = {
     "approx_distinct_visitors": weblog.approx_distinct_visitors,
     "page_view_preview": weblog.page_view_preview,
     "visitor_days": weblog.visitor_days,
+    "page_views_by_status": weblog.page_views_by_status,
+    "visitor_sessions": visits.visitor_sessions,
+    "visitor_retention": visits.visitor_retention,
+    "device_profiles": enrichment.device_profiles,
+    "top_packages_by_country": records.top_packages_by_country,
+    "consumer_lag_history": messages.consumer_lag_history,
     "small_value_filter": keyed.small_value_filter,
     "count_value_sum": keyed.count_value_sum,
     "listed_key_filter": keyed.listed_key_filter,

@@ -10,6 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kelpie.operators.ordering import running
+
+PARTITION = ["topic", "part_id"]
+#: Offsets of a partition that are put in order together.
+SPAN = 100_000
+
 
 def partition_summary(log: DataFrame) -> DataFrame:
     """Per (topic, part_id): earliest offset, end (largest + 1), messages, gaps, time span."""
@@ -101,6 +107,39 @@ def consumer_lag(log: DataFrame, saved: DataFrame) -> DataFrame:
     )
 
 
+def arrivals(log: DataFrame) -> DataFrame:
+    """``log`` with ``arrived_at``: the latest producer time up to and including each message of its partition."""
+    return running(log, PARTITION, F.floor(F.col("msg_offset") / SPAN), ["msg_offset"], {"arrived_at": (F.max, "msg_ts")})
+
+
+def lag_history(log: DataFrame, saves: DataFrame) -> DataFrame:
+    """``saves`` with ``end_offset`` and ``lag`` of the partition as it was at ``saved_at``.
+
+    Saves take their place among the messages twice: by offset, to count the
+    messages before the position, and by time, to find how many had arrived.
+    ``lag`` is null where the log holds no message of the partition.
+    """
+    save = F.struct(*saves.columns)
+    messages = log.select(*PARTITION, F.col("msg_offset").alias("place"), "msg_ts", F.lit(1).alias("message"),
+                          F.lit(None).cast(saves.select(save).schema[0].dataType).alias("save"))
+    marks = saves.select(*PARTITION, F.col("until_offset").alias("place"), F.lit(None).cast("timestamp").alias("msg_ts"),
+                         F.lit(0).alias("message"), save.alias("save"))
+    counted = running(messages.unionByName(marks), PARTITION, F.floor(F.col("place") / SPAN), ["place", "message"],
+                      {"arrived_at": (F.max, "msg_ts"), "passed": (F.sum, "message")})
+    # A late message holds back all that follow it: they arrive at one time and count as one event.
+    time = F.coalesce("save.saved_at", "arrived_at").alias("time")
+    events = counted.groupBy(*PARTITION, time, "save").agg(F.max("place").alias("place"), F.max("passed").alias("passed"))
+    events = events.withColumn("is_save", F.col("save").isNotNull())
+    seen = running(events, PARTITION, F.date_trunc("hour", "time"), ["time", "is_save"], {
+        "last": (F.max, F.when(~F.col("is_save"), F.col("place"))),
+        "arrived": (F.max, F.when(~F.col("is_save"), F.col("passed"))),
+    })
+    held = log.select(*PARTITION).distinct().withColumn("held", F.lit(True))
+    behind = F.greatest(F.coalesce("arrived", F.lit(0)) - F.col("passed"), F.lit(0)).cast("bigint")
+    return seen.where("is_save").join(held, PARTITION, "left").select(
+        "save.*", (F.col("last") + 1).alias("end_offset"), F.when(F.col("held"), behind).alias("lag"))
+
+
 def topic_positions(saved: DataFrame, group: str, topic: str) -> DataFrame:
     return saved.where((F.col("group_id") == group) & (F.col("topic") == topic)).select(
         "topic", "part_id", F.col("until_offset").alias("saved_offset"))
@@ -163,6 +202,10 @@ def from_starts(log: DataFrame, starts: DataFrame) -> DataFrame:
     A partition without a start is new since the starts were taken and is
     read from its first message.
     """
-    topics = starts.select("topic").distinct()
-    known = log.join(topics, "topic", "left_semi").join(starts.select("topic", "part_id", "start_offset"), ["topic", "part_id"], "left")
+    return unread(log.join(starts.select("topic").distinct(), "topic", "left_semi"), starts)
+
+
+def unread(log: DataFrame, starts: DataFrame) -> DataFrame:
+    """Messages at or after their partition's start in ``starts``; all of a partition without one."""
+    known = log.join(starts.select(*PARTITION, "start_offset"), PARTITION, "left")
     return known.where(F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))).drop("start_offset")

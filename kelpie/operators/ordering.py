@@ -59,6 +59,30 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "pos")
     return joined.select((F.col("_offset") + within + 1).cast("bigint").alias(name), *out_cols)
 
 
+def running(rows: DataFrame, keys: list[str], slot: Column, order: list[str], totals: dict[str, tuple]) -> DataFrame:
+    """Running sums and maxima over the rows of each key, each row included.
+
+    ``totals`` maps a new column to ``(F.sum or F.max, column)``.  ``slot``
+    rises with ``order`` and cuts a key's rows into parts that are totalled
+    first, so a key with a large share of all rows spreads over many tasks.
+    """
+    rows = rows.withColumn("_slot", slot)
+    place = [*keys, "_slot"]
+    earlier = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_slot = rows.groupBy(*place).agg(*(fn(column).alias(f"_{name}") for name, (fn, column) in totals.items()))
+    before = per_slot.select(*place, *(fn(f"_{name}").over(earlier).alias(f"_{name}") for name, (fn, _) in totals.items()))
+
+    def joined(name: str, fn, column) -> Column:
+        parts = F.col(f"_{name}"), fn(column).over(so_far)
+        if fn is F.max:
+            return F.greatest(*parts).alias(name)
+        return (F.coalesce(parts[0], F.lit(0)) + F.coalesce(parts[1], F.lit(0))).alias(name)
+
+    columns = [c for c in rows.columns if c != "_slot"]
+    return rows.join(before, place).select(*columns, *(joined(name, *total) for name, total in totals.items()))
+
+
 def threshold_route(key: Column, pivot: str) -> Column:
     """0 for keys sorting after ``pivot`` (by code point), 1 for the rest."""
     return F.when(key > F.lit(pivot), 0).otherwise(1).cast("int")

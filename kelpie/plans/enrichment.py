@@ -147,6 +147,26 @@ def blank_field_rows(spark: SparkSession, data_dir: str, keep: bool = True, colu
     return facts.where(cond if keep else ~cond).select(*FACT_COLUMNS)
 
 
+def device_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per device: active span, packages used and the country it was last seen in.
+
+    Only countries of the dictionary count, written exactly as there; of
+    several at the same time, the smallest code does.
+    """
+    names = _dictionary(spark, data_dir).where(~F.col("code").isin("", "null")).select("code", "name")
+    facts = read_table(spark, data_dir, "app_facts").select("aid", "pkgname", "uptime", F.col("country").alias("code"))
+    # The inverted bits of a time sort from the latest to the earliest.
+    place = F.struct(F.bitwise_not("uptime").alias("age"), "code", "name")
+    profiles = facts.join(names, "code", "left").groupBy("aid").agg(
+        F.count(F.lit(1)).alias("facts"),
+        F.min("uptime").alias("first_seen"),
+        F.max("uptime").alias("last_seen"),
+        F.count_distinct("pkgname").alias("packages"),
+        F.min(F.when(F.col("name").isNotNull(), place)).alias("last"),
+    )
+    return profiles.select("aid", "facts", "first_seen", "last_seen", "packages", "last.code", F.col("last.name").alias("country"))
+
+
 # ------------------------------------------------------- DuckDB statements
 
 _DICTIONARY_CTE = f"""
@@ -186,3 +206,18 @@ SELECT d.code, d.name AS country FROM facts f JOIN dictionary d ON f.country = d
 BLANK_COUNTRY_SQL = """
 SELECT * FROM app_facts
 WHERE country IS NULL OR regexp_full_match(country, '[\\x00-\\x20]*')"""
+
+DEVICE_PROFILES_SQL = f"""
+WITH entries AS (SELECT line_no, {split_sql('value', TAB)} AS dp FROM country_codes),
+dictionary AS (
+    SELECT dp[1] AS code, arg_max(dp[2], line_no) AS name FROM entries
+    WHERE len(dp) >= 2 AND dp[1] NOT IN ('', 'null') GROUP BY dp[1]
+), placed AS (
+    SELECT f.aid, d.code, d.name, row_number() OVER (PARTITION BY f.aid ORDER BY f.uptime DESC, d.code) AS rn
+    FROM app_facts f JOIN dictionary d ON f.country = d.code
+), spans AS (
+    SELECT aid, CAST(count(*) AS BIGINT) AS facts, min(uptime) AS first_seen, max(uptime) AS last_seen,
+           CAST(count(DISTINCT pkgname) AS BIGINT) AS packages
+    FROM app_facts GROUP BY aid
+)
+SELECT s.*, p.code, p.name AS country FROM spans s LEFT JOIN placed p ON p.aid = s.aid AND p.rn = 1"""

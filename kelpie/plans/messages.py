@@ -66,6 +66,12 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.consumer_lag(_log(spark, data_dir), _saved(spark, data_dir))
 
 
+def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each group was behind on each topic partition at every save in the shared ledger."""
+    log = spark.read.parquet(table_path(data_dir, "visit_messages"))
+    return offsets.lag_history(log, read_table(spark, data_dir, "offset_saves"))
+
+
 def reconcile_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved positions raised past expired offsets, plus never-saved partitions."""
     return offsets.reconcile(_saved(spark, data_dir), offsets.partition_summary(_log(spark, data_dir)))
@@ -164,6 +170,17 @@ SELECT r.group_id, r.topic, r.part_id, r.saved_offset, r.earliest_offset, r.end_
             WHEN r.saved_offset < r.earliest_offset THEN r.earliest_offset - r.saved_offset ELSE 0 END AS skipped
 FROM rows r"""
 
+LAG_HISTORY_SQL = """
+WITH log AS (
+    SELECT topic, part_id, msg_offset, max(msg_ts) OVER (PARTITION BY topic, part_id ORDER BY msg_offset) AS arrived_at
+    FROM visit_messages
+)
+SELECT s.group_id, s.topic, s.part_id, s.run_no, s.batch_id, s.until_offset, timezone('UTC', s.saved_at) AS saved_at,
+       max(l.msg_offset) FILTER (WHERE l.arrived_at <= s.saved_at) + 1 AS end_offset,
+       CASE WHEN count(l.msg_offset) > 0 THEN
+            CAST(count(*) FILTER (WHERE l.arrived_at <= s.saved_at AND l.msg_offset >= s.until_offset) AS BIGINT) END AS lag
+FROM offset_saves s LEFT JOIN log l ON l.topic = s.topic AND l.part_id = s.part_id GROUP BY ALL"""
+
 RECONCILED_OFFSETS_SQL = """
 WITH parts AS (SELECT topic, part_id, min(msg_offset) AS earliest_offset FROM messages GROUP BY topic, part_id),
 scope AS (SELECT DISTINCT group_id, topic FROM saved_offsets WHERE topic IN (SELECT topic FROM parts)),

@@ -13,7 +13,7 @@ whole in the corrupt-record column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -185,6 +185,20 @@ def app_records_by_country_name(spark: SparkSession, data_dir: str, report: JobR
     return joined.where(F.col("country").isNotNull()).select("code", "country", "records")
 
 
+def top_packages_by_country(spark: SparkSession, data_dir: str, n: int = 10, report: JobReport | None = None) -> DataFrame:
+    """The ``n`` packages with the largest total number in each country, ties in order of their names.
+
+    Malformed lines go to ``report.frames['rejected']``.
+    """
+    good, bad = split_records(read_table(spark, data_dir, "app_lines"))
+    if report is not None:
+        report.frame("rejected", bad)
+    totals = good.groupBy("country", "pkgname").agg(F.sum(F.col("num").cast("decimal(19,0)")).cast("decimal(38,0)").alias("total"))
+    order = Window.partitionBy("country").orderBy(F.desc("total"), "pkgname")
+    ranked = totals.withColumn("rn", F.row_number().over(order)).where(F.col("rn") <= n)
+    return ranked.select("country", "rn", "pkgname", "total")
+
+
 # ------------------------------------------------------- DuckDB statements
 
 _RECORDS_CTE = f"""
@@ -238,3 +252,8 @@ typed AS (
     FROM pieces
 )
 SELECT word, num, word || chr(9) || CAST(num AS VARCHAR) AS line FROM typed WHERE n >= 2 AND num IS NOT NULL"""
+
+TOP_PACKAGES_SQL = _RECORDS_CTE + """,
+totals AS (SELECT country, pkgname, CAST(sum(CAST(num AS HUGEINT)) AS DECIMAL(38,0)) AS total FROM records GROUP BY ALL)
+SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY total DESC, pkgname) AS INTEGER) AS rn, pkgname, total
+FROM totals QUALIFY rn <= 10"""

@@ -277,7 +277,7 @@ def page_view_preview(spark: SparkSession, data_dir: str, n: int = 20, show: boo
 
 # ------------------------------------------------------- DuckDB statements
 
-_PARSED_SQL = f"""
+STAGED_LINES_SQL = f"""
 WITH pieces AS (
     SELECT value AS line, {split_sql('value', SPACE)} AS parts FROM access_lines
 ), segs AS (
@@ -289,26 +289,26 @@ WITH pieces AS (
     FROM segs
 )"""
 
-PARSED_ACCESS_LOG_SQL = _PARSED_SQL + "\nSELECT ip, app, page FROM staged WHERE reason IS NULL"
+PARSED_ACCESS_LOG_SQL = STAGED_LINES_SQL + "\nSELECT ip, app, page FROM staged WHERE reason IS NULL"
 
-MALFORMED_ACCESS_LINES_SQL = _PARSED_SQL + "\nSELECT line, reason FROM staged WHERE reason IS NOT NULL"
+MALFORMED_ACCESS_LINES_SQL = STAGED_LINES_SQL + "\nSELECT line, reason FROM staged WHERE reason IS NOT NULL"
 
-PAGE_VIEWS_SQL = _PARSED_SQL + """
+PAGE_VIEWS_SQL = STAGED_LINES_SQL + """
 SELECT app, page, CAST(count(*) AS BIGINT) AS pv FROM staged WHERE reason IS NULL GROUP BY app, page"""
 
-PAGE_VIEWS_BY_STATUS_SQL = _PARSED_SQL + """
+PAGE_VIEWS_BY_STATUS_SQL = STAGED_LINES_SQL + """
 SELECT app, CASE WHEN regexp_full_match(parts[3], '[0-9]{3}') THEN CAST(parts[3] AS INTEGER) END AS status,
        CAST(count(*) AS BIGINT) AS pv
 FROM staged WHERE reason IS NULL GROUP BY ALL"""
 
-DISTINCT_VISITORS_SQL = _PARSED_SQL + """
+DISTINCT_VISITORS_SQL = STAGED_LINES_SQL + """
 SELECT app, CAST(count(DISTINCT ip) AS BIGINT) AS iv FROM staged WHERE reason IS NULL GROUP BY app"""
 
-APP_TRAFFIC_SQL = _PARSED_SQL + """
+APP_TRAFFIC_SQL = STAGED_LINES_SQL + """
 SELECT app, CAST(count(*) AS BIGINT) AS pv, CAST(count(DISTINCT ip) AS BIGINT) AS iv
 FROM staged WHERE reason IS NULL GROUP BY app"""
 
-VISITOR_DAYS_SQL = _PARSED_SQL + """
+VISITOR_DAYS_SQL = STAGED_LINES_SQL + """
 , dated AS (
     SELECT app, ip, nullif(regexp_extract(line,
         ' ([0-9]{4}-[0-9]{2}-[0-9]{2})T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\\.[0-9]+)?Z(?: |\\r?\\z)', 1), '') AS day
@@ -316,7 +316,7 @@ VISITOR_DAYS_SQL = _PARSED_SQL + """
 )
 SELECT app, day, CAST(count(DISTINCT ip) AS BIGINT) AS iv FROM dated WHERE day IS NOT NULL GROUP BY app, day"""
 
-PAGE_VIEW_PREVIEW_SQL = _PARSED_SQL + """
+PAGE_VIEW_PREVIEW_SQL = STAGED_LINES_SQL + """
 , pv AS (SELECT app, page, CAST(count(*) AS BIGINT) AS pv FROM staged WHERE reason IS NULL GROUP BY app, page)
 SELECT CAST(row_number() OVER (ORDER BY app, page) AS INTEGER) AS rn, app, page, pv
 FROM pv ORDER BY app, page LIMIT 20"""
