@@ -91,7 +91,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--mode", choices=["per-batch", "complete", "update"], default="update")
     stream.add_argument("--continuous", action="store_true", help="keep running with a 5-second trigger")
-    stream.add_argument("--saved", help="saved positions table, for consume")
+    stream.add_argument("--saved", help="saved positions table, for consume (default: the group's own ledger)")
     stream.add_argument("--group", default="kelpie")
     stream.add_argument("--topic", default="words")
     stream.add_argument("--policy", choices=["earliest", "saved", "reconciled", "checked"], default="earliest")
@@ -157,19 +157,20 @@ def _stream(spark, args) -> None:
     once = not args.continuous
     if args.job == "consume":
         log_stream = stream_message_log(spark, args.source).where(F.col("topic") == args.topic)
+        ledger = cons.OffsetLedger(args.ledger, args.group) if args.ledger else None
         starts = None
         if args.policy != "earliest":
-            if not args.saved:
-                raise SystemExit("--saved is needed with --policy " + args.policy)
+            if not args.saved and not ledger:
+                raise SystemExit("--saved or --ledger is needed with --policy " + args.policy)
             log = spark.read.parquet(args.source).where(F.col("topic") == args.topic)
-            saved = spark.read.parquet(args.saved)
+            saved = spark.read.parquet(args.saved) if args.saved else ledger.positions(spark)
             pick = {"saved": offsets.resume_starts, "reconciled": offsets.reconciled_starts,
                     "checked": offsets.checked_starts}[args.policy]
             starts = pick(offsets.partition_summary(log), saved, args.group, args.topic)
             starts = starts.select("topic", "part_id", "start_offset")
-        ledger = cons.OffsetLedger(args.ledger, args.group) if args.ledger else None
         consumer = cons.Consumer([cons.message_output(args.output)], ledger=ledger, on_ranges=cons.print_ranges)
-        query = cons.consume(log_stream, consumer, args.checkpoint, starts, available_now=once)
+        query = cons.consume(log_stream, consumer, args.checkpoint, starts, available_now=once,
+                             continues=[args.output, *([ledger.path] if ledger else [])])
     else:
         lines = counts.line_stream(spark, args.source)
         if args.job == "word-counts" and args.mode == "per-batch":

@@ -140,9 +140,19 @@ def lag_history(log: DataFrame, saves: DataFrame) -> DataFrame:
         "save.*", (F.col("last") + 1).alias("end_offset"), F.when(F.col("held"), behind).alias("lag"))
 
 
+def last_saves(saved: DataFrame, group: str) -> DataFrame:
+    """``topic, part_id, saved_offset``: the group's latest save of each partition.
+
+    ``saved`` has one row per partition or, with ``run_no`` or ``batch_id``,
+    is a history, where an earlier save may lie further on than the latest.
+    """
+    order = [c for c in ("run_no", "batch_id") if c in saved.columns]
+    latest = F.max_by("until_offset", F.struct(*order)) if order else F.max("until_offset")
+    return saved.where(F.col("group_id") == group).groupBy(*PARTITION).agg(latest.alias("saved_offset"))
+
+
 def topic_positions(saved: DataFrame, group: str, topic: str) -> DataFrame:
-    return saved.where((F.col("group_id") == group) & (F.col("topic") == topic)).select(
-        "topic", "part_id", F.col("until_offset").alias("saved_offset"))
+    return last_saves(saved.where(F.col("topic") == topic), group)
 
 
 def resume_starts(summary: DataFrame, saved: DataFrame, group: str, topic: str) -> DataFrame:

@@ -2,33 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kelpie.session import has_shared_dir
+from kelpie.scratch import saved
 
 # monotonically_increasing_id keeps the row number in its low 33 bits.
 _ROW_BITS = 33
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Fix a DataFrame's rows and partitioning for reuse by several plans.
-
-    With a shared checkpoint folder the data is written there (reliable:
-    survives executor loss and cuts the lineage).  It is persisted first, so
-    the plan runs once: writing a reliable checkpoint would otherwise compute
-    it a second time.  Without a shared folder the persisted copy is used
-    and lost blocks are recomputed from the lineage.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if not has_shared_dir(df.sparkSession):
-        return kept
-    written = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return written
-
-
 def with_global_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """Sort globally and number rows 1..n in that order, without one-task windows.
 
@@ -47,7 +29,7 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "pos")
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row_id"),
     )
-    tagged = materialize(tagged)
+    tagged = saved(tagged)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

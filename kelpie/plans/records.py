@@ -23,7 +23,7 @@ from kelpie.operators.aggregates import group_count, sql_view
 from kelpie.plans.duck import SPACE, TAB, signed_digits_sql, split_sql
 from kelpie.plans.enrichment import build_dictionary
 from kelpie.report import JobReport
-from kelpie.sources.files import coalesce_output, text_sink
+from kelpie.sources.files import coalesce_output, print_lines, text_sink
 from kelpie.tables import read_table
 
 RECORD_SCHEMA = "country STRING, gpcategory STRING, pkgname STRING, num BIGINT"
@@ -165,7 +165,7 @@ def word_pairs_report(spark: SparkSession, data_dir: str, show: bool = True,
     rendered = good.select("word", "num", format_rows("%s\t%d", "word", "num").alias("line"))
     if show:
         rendered.printSchema()
-        rendered.select("line").show(truncate=False)
+        print_lines(rendered.select("line"))
     return rendered
 
 

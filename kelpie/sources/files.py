@@ -40,6 +40,14 @@ def foreach_sink(df: DataFrame, fn) -> None:
     df.foreachPartition(fn)
 
 
+def print_lines(df: DataFrame) -> None:
+    """Print a one-column DataFrame of text from the tasks that hold it, so to the executors' output."""
+    def show(rows) -> None:
+        for (line,) in rows:
+            print(line)
+    foreach_sink(df, show)
+
+
 def ensure_partitions(df: DataFrame, min_partitions: int | None) -> DataFrame:
     """Repartition (round robin) only when fewer than ``min_partitions``."""
     if min_partitions and df.rdd.getNumPartitions() < min_partitions:

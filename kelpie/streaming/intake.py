@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelpie.operators.offsets import batch_ranges, unread
+from kelpie.operators.offsets import batch_ranges, last_saves, unread
 from kelpie.sources.messages import MESSAGE_COLUMNS
 from kelpie.streaming.runner import table_exists
 
@@ -20,12 +20,6 @@ SAVES_SCHEMA = ("group_id STRING, topic STRING, part_id BIGINT, run_no BIGINT, b
                 "until_offset BIGINT, saved_at TIMESTAMP")
 
 
-def last_saves(saves: DataFrame, group: str) -> DataFrame:
-    """``topic, part_id, start_offset``: the group's latest save of each partition, though an earlier one may lie further on."""
-    latest = F.max_by("until_offset", F.struct("run_no", "batch_id"))
-    return saves.where(F.col("group_id") == group).groupBy("topic", "part_id").agg(latest.alias("start_offset"))
-
-
 def read_new(log: DataFrame, ledger: str, group: str, output: str) -> int:
     """Write what ``group`` has not read yet to ``<output>/run_no=<n>``, save its positions and return ``n``.
 
@@ -37,7 +31,8 @@ def read_new(log: DataFrame, ledger: str, group: str, output: str) -> int:
     last_run = saves.where(F.col("group_id") == group).agg(F.max("run_no")).first()[0]
     run_no = 0 if last_run is None else last_run + 1
     folder = f"{output.rstrip('/')}/run_no={run_no}"
-    unread(log, last_saves(saves, group)).select(*MESSAGE_COLUMNS).write.mode("overwrite").parquet(folder)
+    starts = last_saves(saves, group).withColumnRenamed("saved_offset", "start_offset")
+    unread(log, starts).select(*MESSAGE_COLUMNS).write.mode("overwrite").parquet(folder)
     read = batch_ranges(spark.read.schema(log.select(*MESSAGE_COLUMNS).schema).parquet(folder))
     positions = read.select(
         F.lit(group).alias("group_id"), "topic", F.col("part_id").cast("bigint"), F.lit(run_no).cast("bigint").alias("run_no"),

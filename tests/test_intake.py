@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from kelpie.__main__ import main
 from kelpie.operators import offsets
 from kelpie.plans import messages
 from kelpie.streaming import intake
+from kelpie.streaming.consumer import read_messages
 from tests.conftest import assert_same_bag, duck, rows
 
 LOG = "topic string, part_id long, msg_offset long, msg_key string, value string"
@@ -39,4 +42,26 @@ def test_last_save_counts(spark):
     saves = spark.createDataFrame(
         [("g", "t", 0, 0, 5, 90), ("g", "t", 0, 1, 0, 10), ("g", "t", 0, 1, 1, 20), ("h", "t", 0, 2, 0, 70)],
         "group_id string, topic string, part_id long, run_no long, batch_id long, until_offset long")
-    assert rows(intake.last_saves(saves, "g")) == [("t", 0, 20)]
+    assert rows(offsets.last_saves(saves, "g")) == [("t", 0, 20)]
+
+
+def test_new_checkpoint_continues_from_the_ledger(spark, scratch_dir):
+    # Made-up messages.
+    def add(first, last):
+        rows_ = [("t", 0, o, None, str(o)) for o in range(first, last)]
+        log = spark.createDataFrame(rows_, LOG.replace("long, msg_offset", "int, msg_offset"))
+        log.withColumn("msg_ts", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/log")
+
+    def run(checkpoint):
+        main(["stream", "consume", "--source", f"{scratch_dir}/log", "--group", "g", "--topic", "t", "--policy", "saved",
+              "--output", f"{scratch_dir}/out", "--ledger", f"{scratch_dir}/ledger", "--checkpoint", f"{scratch_dir}/{checkpoint}"])
+
+    add(3, 6)
+    run("first")
+    add(6, 8)
+    run("first")
+    add(8, 9)
+    run("second")  # the first checkpoint was lost
+    add(9, 11)
+    run("second")
+    assert sorted(r.msg_offset for r in read_messages(spark, f"{scratch_dir}/out").collect()) == list(range(3, 11))
