@@ -97,7 +97,7 @@ def mix_sources(
 
     taken = whole.join(plan, keys).withColumn("order", place.bitwiseXOR(F.lit(-(2**63))))
     times = F.col("full") + F.when(F.col("order") < F.col("end"), 1).otherwise(0)
-    taken = taken.where(F.regexp_count("row.text", F.lit(r"\S")) > 0).withColumn("times", times.cast("int")).where("times > 0")
+    taken = taken.where(F.col("row.text").rlike(r"\S")).withColumn("times", times.cast("int")).where("times > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("epoch")).select("row.*", "epoch")
 
 
