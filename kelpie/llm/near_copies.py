@@ -28,8 +28,9 @@ REGISTERS, BAND = 128, 4
 MANTISSA = 10
 #: Estimated similarity from which texts are compared in full: six standard errors below the threshold.
 LIKELY = 0.5
-#: Texts that a task compares with each other or with as many others.
-BLOCK = 256
+#: Texts that a task compares with each other or with as many others, and how
+#: many texts of a larger family visit each of its blocks.
+BLOCK, VISITORS = 256, 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -131,12 +132,12 @@ def _likely_links(sets: DataFrame) -> DataFrame:
 
 
 def _block_links(table: pa.Table) -> pa.Table:
-    """Links that join the texts of two blocks; texts joined already aren't compared again."""
+    """Links that join the parts of one block of texts, or of two; texts of one part aren't compared."""
     table = table.sort_by([("side", "ascending"), ("id", "ascending")])
     ids, sides = table["id"].to_pylist(), table["side"].to_numpy()
     sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
     sizes = np.array([len(s) for s in sets])
-    group, links = np.arange(len(ids)), []
+    group, links = np.unique(table["part"].to_numpy(), return_inverse=True)[1], []
     two = sides.max(initial=0) > 0
     for i in range(len(ids)):
         if two and sides[i]:
@@ -157,29 +158,57 @@ def _block_links(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
 
 
-def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Enough links ``a, b`` between sets with the required similarity to join all that are connected."""
-    families = saved(components(_likely_links(sets)))
-    sizes = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = families.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+def _compared(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Links between ``members (id, part, component, block, others)``: each block meets the ``others`` of its family."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = pa.array([shingle_set(t).tobytes() for t in batch.column(4).to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], packed], ["id", "component", "blocks", "block", "shingles"])
-
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(sets.select("id", "digest"), "id")
-    texts = texts.join(members, "id").select("id", "component", "blocks", "block", "text")
-    full = texts.mapInArrow(shingle, "id long, component long, blocks int, block int, shingles binary")
-    # Each block meets itself and every other one of its family.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    met = full.withColumn("other", other).select(
+            packed = pa.array([shingle_set(t).tobytes() for t in batch.column(5).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], packed], ["id", "part", "component", "block", "others", "shingles"])
+
+    placed = texts.join(members, "id").select("id", "part", "component", "block", "others", "text")
+    full = placed.mapInArrow(shingle, "id long, part long, component long, block int, others array<int>, shingles binary")
+    met = full.withColumn("other", F.explode("others")).select(
         "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        (F.col("block") > F.col("other")).cast("int").alias("side"), "id", "shingles",
+        (F.col("block") > F.col("other")).cast("int").alias("side"), "id", "part", "shingles",
     )
     return met.groupBy("component", "low", "high").applyInArrow(_block_links, "a long, b long")
 
 
+def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Enough links ``a, b`` between sets with the required similarity to join all that are connected.
+
+    A family of texts that may be alike is compared in blocks.  Some of its
+    texts visit every block, so copies of one original are joined in a single
+    pass.  Only texts that are still apart from the largest part of their
+    family then meet all the others.
+    """
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(sets.select("id", "digest"), "id").select("id", "text")
+    families = saved(components(_likely_links(sets)))
+    sizes = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    members = families.join(sizes, "component").withColumn("turn", F.xxhash64("id"))
+    own = F.pmod("turn", F.col("blocks")).cast("int")
+    visits = F.pmod(F.shiftright("turn", 20), F.col("blocks") * F.lit(BLOCK // VISITORS)) == 0
+    # A visitor counts as one of the block, so that it is compared with the others there.
+    members = members.withColumn("block", F.explode(F.when(visits, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))))
+    first = saved(_compared(texts, members.select("id", F.col("id").alias("part"), "component", "block", F.array("block").alias("others"))))
+
+    joined = saved(components(first).select("id", F.col("component").alias("part")))
+    large = families.join(sizes.where("blocks > 1").select("component"), "component").join(joined, "id", "left")
+    large = saved(large.select("id", "component", F.coalesce("part", "id").alias("part")))
+    parts = large.groupBy("component", "part").agg(F.count(F.lit(1)).alias("n"))
+    # Blocks of texts apart come first in a family, then those of its largest part.
+    split = parts.groupBy("component").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n")).where("n > main.n").select(
+        "component", F.col("main.part").alias("main"),
+        F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int").alias("apart"), F.ceil(F.col("main.n") / BLOCK).cast("int").alias("rest"),
+    )
+    is_main, turn = F.col("part") == F.col("main"), F.xxhash64("id")
+    block = F.when(is_main, F.col("apart") + F.pmod(turn, "rest")).otherwise(F.pmod(turn, "apart")).cast("int")
+    others = F.sequence(F.lit(0), F.when(is_main, F.col("apart")).otherwise(F.col("apart") + F.col("rest")) - 1)
+    second = _compared(texts, large.join(split, "component").select("id", "part", "component", block.alias("block"), others.alias("others")))
+    return joined.select(F.col("id").alias("a"), F.col("part").alias("b")).unionAll(second)
+
+
 def group_near_copies(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs (doc_id, text)``.
 

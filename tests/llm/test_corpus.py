@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from kelpie.llm import language, licenses, lines, mixing, near_copies, packing, quality, relevance
+from kelpie.llm.graph import label_all
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, `row` int"
 
@@ -122,6 +123,24 @@ def test_near_copies_match_all_pairs(docs, none):
     assert near_copies.group_near_copies(none).count() == 0
 
 
+def test_families_larger_than_a_block_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 4)
+    monkeypatch.setattr(near_copies, "VISITORS", 1)
+    pick = random.Random(11)
+    base, rows = words(1, 120), []
+    for i in range(90):  # texts on both sides of the threshold, some linked only through others
+        text = list(rows[pick.randrange(len(rows))] if rows and i % 3 else base)
+        for at in pick.sample(range(120), pick.randint(1, 5)):
+            text[at] = f"w{i}x{at}"
+        rows.append(text)
+    rows = [" ".join(t) for t in rows]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    links = [(i, j) for i in range(90) for j in range(i) if jaccard(rows[i], rows[j]) >= 0.75]
+    found = {r.doc_id: r.component_id for r in near_copies.group_near_copies(table).collect()}
+    assert found == label_all(list(range(90)), links)
+    assert 1 < len(set(found.values())) < 90
+
+
 def test_sketches_estimate_similarity():
     pick = np.random.default_rng(3)
     for share in (0.5, 0.75, 0.9):
