@@ -155,7 +155,8 @@ def score_quality(docs: DataFrame, model: Trees) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.score(x))], [*columns, "quality_score"])
 
     schema = docs.withColumn("quality_score", F.lit(0.0)).schema
-    return docs.mapInArrow(score, schema)
+    # Plain names on the way in: Spark would take a dot in a name for a field of a struct.
+    return docs.toDF(*(f"c{i}" for i in range(len(columns)))).mapInArrow(score, schema)
 
 
 def held_out(remainder: int, parts: int) -> Column:
