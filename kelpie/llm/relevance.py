@@ -1,12 +1,15 @@
 """Score documents by how much more they read like a target text than like the corpus.
 
-Two character trigram models, of the target and of the whole corpus, share
-one vocabulary and one way of smoothing.  A document's score is the mean
-difference of their losses per character: the lower, the closer to the target.
+Two language models count every word and every pair of neighbouring words, of
+the target and of the whole corpus; the target's model falls back on the
+corpus for what the target lacks.  A document's score is the mean difference
+of their losses per word or pair: the lower, the closer to the target.
 """
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,87 +19,179 @@ from pyspark.sql import functions as F
 
 from kelpie.tables import read_table
 
-#: Characters told apart, the most frequent of both texts; 0 stands for all others.
-#: A model is an array of this size to the third power.
-VOCABULARY = 128
-#: Weight of the shorter context's estimate against counts.
-BACKOFF = 5.0
-_CODES = 0x110000
+#: Share of the target's own counts in its model; the rest is the corpus.
+TARGET_SHARE = 0.5
+#: Characters that a task splits into words at once.
+SLICE = 4_000_000
+#: Words and pairs that a task counts at once, at most on average.  Each group
+#: sends a row for each text it meets, so larger ones send fewer.
+GROUP = 10_000_000
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Scripts written without spaces, in which each character counts as a word.
+_UNSPACED = (
+    (0x0E00, 0x0EFF), (0x0F00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0xA4CF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF),
+)
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit numbers (the finalizer of SplitMix64)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def character_kinds() -> np.ndarray:
+    """Of each character: 0 between words, 1 part of a word, 2 a word of its own."""
+    kinds = {"L": 1, "M": 1, "N": 1, "Z": 0, "C": 0}
+    found = np.array([kinds.get(unicodedata.category(chr(c))[0], 2) for c in range(sys.maxunicode + 1)], np.uint8)
+    for first, last in _UNSPACED:
+        found[first : last + 1][found[first : last + 1] == 1] = 2
+    return found
+
+
+def _words(texts: list[str], kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Characters of all words, where each word starts among them, and the text it stands in."""
+    texts = [t.lower() for t in texts]
+    units = np.frombuffer("\n".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    kind = kinds[units]
+    before = np.concatenate([[0], kind[:-1]])
+    inside = np.flatnonzero(kind)
+    starts = np.flatnonzero(((kind == 2) | (before != 1))[inside])
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    return units[inside], starts, np.searchsorted(ends, inside[starts], "right")
+
+
+def grams(texts: list[str], kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words and pairs of neighbouring words, and the text each stands in."""
+    units, starts, text = _words(texts, kinds)
+    if not len(starts):
+        return np.zeros(0, np.uint64), text
+    lengths = np.diff(starts, append=len(units))
+    powers = np.multiply.accumulate(np.full(lengths.max(), _STEP))
+    place = np.arange(len(units)) - np.repeat(starts, lengths)
+    words = _mix(np.add.reduceat(_mix((units + np.uint64(1)) * _STEP) * powers[place], starts))
+    joined = text[1:] == text[:-1]
+    pairs = _mix(words[:-1] * _STEP + words[1:])[joined]
+    return np.concatenate([words, pairs]), np.concatenate([text, text[1:][joined]])
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Keys and texts of rows ``(key, text)``, in slices of some ``SLICE`` characters."""
+    keys, texts, size = [], [], 0
+    for batch in batches:
+        for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            keys.append(key)
+            texts.append(text)
+            size += len(text)
+            if size >= SLICE:
+                yield np.array(keys, np.int64), texts
+                keys, texts, size = [], [], 0
+    if texts:
+        yield np.array(keys, np.int64), texts
+
+
+def _count(texts: DataFrame, kinds) -> int:
+    """Number of words and pairs in ``texts (key, text)``."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, part in _slices(batches):
+            text = _words(part, kinds.value)[2]
+            yield pa.RecordBatch.from_arrays([pa.array([len(text) + int((text[1:] == text[:-1]).sum())])], ["n"])
 
-def _units(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    return texts.mapInArrow(count, "n long").agg(F.sum("n")).first()[0] or 0
 
 
-def _trigrams(text: str | None, symbol: np.ndarray, size: int) -> np.ndarray:
-    """Code of each character with the two before it; a text starts after two others."""
-    s = np.concatenate([np.zeros(2, np.int32), symbol[_units(text)]])
-    return (s[:-2] * size + s[1:-1]) * size + s[2:]
+def _packed(x: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: bytes that are mostly zero compress well."""
+    return x.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
 
 
-def _total(texts: DataFrame, codes_of, size: int) -> np.ndarray:
-    """How often each code below ``size`` occurs in ``texts (text)``; tasks send each code once."""
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(size, np.int64)
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                codes = codes_of(text)
-                if codes.size * 50 > size:
-                    totals += np.bincount(codes, minlength=size)
-                else:
-                    np.add.at(totals, codes, 1)
-        found = np.flatnonzero(totals)
-        for i in range(0, len(found), 50_000):
-            part = found[i : i + 50_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(totals[part])], ["code", "n"])
-
-    rows = texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
-    totals = np.zeros(size, np.int64)
-    totals[rows["code"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    return totals
-
-
-def trigram_losses(counts: np.ndarray, size: int) -> np.ndarray:
-    """Negative log-probability of each trigram's last character, smoothed by shorter contexts."""
-    three = counts.reshape(size, size, size).astype(np.float64)
-    two = three.sum(0)
-    one = two.sum(0)
-    p = (one + 1) / (one.sum() + size)
-    p = (two + BACKOFF * p) / (two.sum(1, keepdims=True) + BACKOFF)
-    p = (three + BACKOFF * p) / (three.sum(2, keepdims=True) + BACKOFF)
-    return -np.log(p).ravel().astype(np.float32)
-
-
-def score_relevance(docs: DataFrame, target: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
+
+def _dealt(texts: DataFrame, kinds, bits: int, of_target: bool) -> DataFrame:
+    """Words and pairs of ``texts (key, text)``, dealt into ``2 ** bits`` groups by hash.
+
+    A row holds the distinct hashes of a slice in one group (as steps from one
+    to the next), how often each occurs, and for each occurrence the place of its text in ``keys``.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.arange(1, 2**bits, dtype=np.uint64) << np.uint64(64 - bits)
+        for keys, part in _slices(batches):
+            hashes, text = grams(part, kinds.value)
+            order = np.argsort(hashes, kind="stable")
+            hashes, text = hashes[order], text[order]
+            cuts = [0, *np.searchsorted(hashes, edges).tolist(), len(hashes)]
+            for group, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                if a == b:
+                    continue
+                first = np.flatnonzero(np.concatenate([[True], hashes[a + 1 : b] != hashes[a : b - 1]]))
+                held, at = (np.zeros(0, np.int64),) * 2 if of_target else np.unique(text[a:b], return_inverse=True)
+                times = np.diff(first, append=b - a)
+                steps = np.diff(hashes[a:b][first], prepend=np.uint64(0))
+                packed = [steps, times.astype(np.uint32), keys[held], at.astype(np.uint32)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([group], pa.int32()), pa.array([of_target]), *(pa.array([_packed(x)], pa.binary()) for x in packed)],
+                    ["group", "of_target", "hashes", "times", "keys", "at"],
+                )
+
+    return texts.mapInArrow(deal, "group int, of_target boolean, hashes binary, times binary, keys binary, at binary")
+
+
+def _group_losses(n_target: int, n_corpus: int):
+    """Summed losses of each text over the words and pairs of one group."""
+
+    def losses(table: pa.Table) -> pa.Table:
+        of_target = table["of_target"].to_pylist()
+        hashes, times, keys, at = (
+            [_unpacked(x, kind) for x in table[c].to_pylist()]
+            for c, kind in (("hashes", np.uint64), ("times", np.uint32), ("keys", np.int64), ("at", np.uint32))
+        )
+        hashes = [np.cumsum(steps, dtype=np.uint64) for steps in hashes]
+        names, place = np.unique(np.concatenate(hashes), return_inverse=True)
+        weight, theirs = np.concatenate(times), np.repeat(of_target, [len(h) for h in hashes])
+        target, corpus = (np.bincount(place[x], weight[x], len(names)) for x in (theirs, ~theirs))
+        far = corpus / max(n_corpus, 1)
+        near = TARGET_SHARE * target / n_target + (1 - TARGET_SHARE) * far if n_target else far
+        with np.errstate(divide="ignore"):  # what only the target holds is in no document
+            near, far = -np.log(near), -np.log(far)
+        rows, start = [], 0
+        for i, h in enumerate(hashes):
+            if not of_target[i]:
+                each = np.repeat(place[start : start + len(h)], times[i])
+                rows.append((keys[i], *(np.bincount(at[i], w, len(keys[i])) for w in (near[each], far[each], None))))
+            start += len(h)
+        columns = [np.concatenate(c) for c in zip(*rows)] or [np.zeros(0)] * 4
+        return pa.table({n: pa.array(c, kind) for n, c, kind in zip(("key", "near", "far", "n"), columns, (pa.int64(), pa.float64(), pa.float64(), pa.int64()))})
+
+    return losses
+
+
+def score_relevance(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id, n_chars, target_loss, corpus_loss, difference`` for each row of ``docs (doc_id, text)``.
 
-    ``target (text)`` is the text to look for.  Losses are in nats per
-    character; a null or empty text has none (null).
+    ``target (text)`` is the text to look for.  Words are in lower case; each
+    punctuation mark, and each character of a script written without spaces,
+    is a word.  Losses are in nats per word or pair; a text without words
+    (or null) has none (null).
     """
-    docs, target = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), target.select("text")
-    seen = _total(docs.select("text").unionAll(target), _units, _CODES)
-    frequent = np.argsort(-seen, kind="stable")[: vocabulary - 1]
-    symbol = np.zeros(_CODES, np.int32)
-    symbol[frequent] = np.where(seen[frequent] > 0, np.arange(1, len(frequent) + 1), 0)
-    context = docs.sparkSession.sparkContext
-    symbols = context.broadcast(symbol)
-    trigrams = lambda text: _trigrams(text, symbols.value, vocabulary)
-    losses = context.broadcast([trigram_losses(_total(t, trigrams, vocabulary**3), vocabulary) for t in (target, docs.select("text"))])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ours, theirs = losses.value
-        for batch in batches:
-            rows = []
-            for text in batch.column(1).to_pylist():
-                codes = trigrams(text)
-                near, far = (float(x[codes].mean(dtype=np.float64)) if codes.size else None for x in (ours, theirs))
-                rows.append((codes.size, near, far, near - far if codes.size else None))
-            kinds = [pa.int64(), *[pa.float64()] * 3]
-            arrays = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["doc_id", "n_chars", "target_loss", "corpus_loss", "difference"])
-
-    return docs.mapInArrow(score, "doc_id long, n_chars long, target_loss double, corpus_loss double, difference double")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Rows that repeat share a key: their sums and counts grow alike, so the means stay.
+    key = F.xxhash64("doc_id", "text").alias("key")
+    texts, target = docs.where("text IS NOT NULL").select(key, "text"), target.where("text IS NOT NULL").select(F.lit(0).cast("long").alias("key"), "text")
+    kinds = docs.sparkSession.sparkContext.broadcast(character_kinds())
+    n_target, n_corpus = _count(target, kinds), _count(texts, kinds)
+    bits = max(5, (n_corpus // GROUP).bit_length())
+    dealt = _dealt(texts, kinds, bits, False).unionAll(_dealt(target, kinds, bits, True))
+    parts = dealt.groupBy("group").applyInArrow(_group_losses(n_target, n_corpus), "key long, near double, far double, n long")
+    sums = parts.groupBy("key").agg(*((F.sum(c) / F.sum("n")).alias(c) for c in ("near", "far")))
+    rows = docs.select("doc_id", F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("n_chars"), key)
+    return rows.join(sums, "key", "left").select(
+        "doc_id", "n_chars", F.col("near").alias("target_loss"), F.col("far").alias("corpus_loss"), (F.col("near") - F.col("far")).alias("difference")
+    )
 
 
 def document_relevance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,17 +204,31 @@ def test_held_out_quality_labels_are_predicted(spark, sf_mid, docs, none):
     assert quality.score_quality(none, quality.fit_quality(none, labels)).count() == 0
 
 
-def test_losses_are_those_of_counted_trigrams(spark, docs, none):
-    target = spark.createDataFrame([("abab abab",), (None,)], "text string")
+def test_losses_are_those_of_counted_words_and_pairs(spark, docs, none):
+    target = spark.createDataFrame([("one two, One",), (None,)], "text string")
     found = {r.doc_id: r for r in relevance.score_relevance(docs, target).collect()}
-    assert found[5].difference is None and found[6].target_loss is None
-    near = relevance.score_relevance(spark.createDataFrame([(1, "abab"), (2, "cdcd")], "doc_id long, text string"), target)
-    a, b = sorted(near.collect())
-    assert a.difference < b.difference
-    counts = np.zeros(8, np.int64)
-    counts[[0b001, 0b011]] = 3, 1
-    loss = relevance.trigram_losses(counts, 2)
-    one = np.array([1, 5]) / 6
-    two = (np.array([0, 3]) + 5 * one) / 8
-    assert loss[1] == pytest.approx(-math.log((3 + 5 * two[1]) / 8), rel=1e-5)
+    assert found[5].difference is None and found[6].target_loss is None and found[7].n_chars == 5
+    assert relevance.score_relevance(docs, target).count() == docs.count()
     assert relevance.score_relevance(none, target).count() == 0
+
+    def grams(text):
+        w = re.findall(r"\w+|[^\w\s]", text.lower())
+        return Counter(w) + Counter(zip(w, w[1:]))
+
+    texts = ["one two three", "two, one two", "four", "four four! one"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ours, theirs = grams("one two, One"), sum(map(grams, texts), Counter())
+    for r in relevance.score_relevance(rows, target).collect():
+        mine = grams(texts[r.doc_id])
+        far = {g: theirs[g] / theirs.total() for g in mine}
+        near = {g: (ours[g] / ours.total() + far[g]) / 2 for g in mine}
+        for loss, p in ((r.target_loss, near), (r.corpus_loss, far)):
+            assert loss == pytest.approx(-sum(n * math.log(p[g]) for g, n in mine.items()) / mine.total())
+
+
+def test_texts_in_rare_scripts_are_told_apart(spark):
+    common = "".join(map(chr, range(0x4E00, 0x4E00 + 200))) * 3
+    rows = [(0, common), (1, "龍龜龘龖"), (2, "鬱鬯鬲鬼")]
+    found = spark.createDataFrame(rows, "doc_id long, text string")
+    scored = {r.doc_id: r.difference for r in relevance.score_relevance(found, spark.createDataFrame([("龜龘龖龍",)], "text string")).collect()}
+    assert scored[1] < scored[2] - 0.5
