@@ -106,7 +106,11 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def _likely_links(sets: DataFrame) -> DataFrame:
-    """Links ``a, b`` of each set ``(id, registers)`` with one member of every band it shares, if they may be alike."""
+    """Enough links ``a, b`` between sets ``(id, registers)`` to join all that share a band and may be alike.
+
+    Each set meets one member of every band it shares.  Members of a band that
+    this leaves in different parts then meet each other.
+    """
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = REGISTERS // BAND
@@ -125,37 +129,84 @@ def _likely_links(sets: DataFrame) -> DataFrame:
     banded = sets.select("id", "registers").mapInArrow(bands, "id long, band long")
     chosen = F.min(F.struct(F.xxhash64("band", "id").alias("turn"), "id"))
     centres = banded.groupBy("band").agg(chosen.alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    centres = saved(centres.select("band", F.col("centre.id").alias("b")))
-    pairs = banded.join(centres, "band").where("id != b").select(F.col("id").alias("a"), "b").distinct()
+    shared = saved(banded.join(centres.select("band", "n", F.col("centre.id").alias("b")), "band"))
+    pairs = shared.where("id != b").select(F.col("id").alias("a"), "b").distinct()
     first, second = (sets.select(F.col("id").alias(c), F.col("registers").alias(f"registers_{c}")) for c in "ab")
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "registers_a", "registers_b").mapInArrow(compare, "a long, b long")
+    near = saved(pairs.join(first, "a").join(second, "b").select("a", "b", "registers_a", "registers_b").mapInArrow(compare, "a long, b long"))
 
+    joined = components(near).select("id", F.col("component").alias("part"))
+    # Both members of a band of two have met.
+    members = shared.where("n > 2").select("id", F.col("band").alias("component")).join(joined, "id", "left")
+    members = _split(saved(members.select("id", "component", F.coalesce("part", "id").alias("part"))))
+    met = _meetings(members.join(sets.select("id", "registers"), "id"), "registers")
+    return near.unionAll(met.groupBy("component", "low", "high").applyInArrow(_sketch_links, "a long, b long"))
 
-def _block_links(table: pa.Table) -> pa.Table:
-    """Links that join the parts of one block of texts, or of two; texts of one part aren't compared."""
-    table = table.sort_by([("side", "ascending"), ("id", "ascending")])
+
+def _split(members: DataFrame) -> DataFrame:
+    """``id, part, component, block, others``: blocks of each component in which several parts are left.
+
+    Blocks of texts apart come first, then those of the largest part, which meet only the former.
+    """
+    parts = members.groupBy("component", "part").agg(F.count(F.lit(1)).alias("n"))
+    split = parts.groupBy("component").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n")).where("n > main.n").select(
+        "component", F.col("main.part").alias("main"),
+        F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int").alias("apart"), F.ceil(F.col("main.n") / BLOCK).cast("int").alias("rest"),
+    )
+    is_main, turn = F.col("part") == F.col("main"), F.xxhash64("id")
+    block = F.when(is_main, F.col("apart") + F.pmod(turn, "rest")).otherwise(F.pmod(turn, "apart")).cast("int")
+    others = F.sequence(F.lit(0), F.when(is_main, F.col("apart")).otherwise(F.col("apart") + F.col("rest")) - 1)
+    return members.join(split, "component").select("id", "part", "component", block.alias("block"), others.alias("others"))
+
+
+def _meetings(members: DataFrame, value: str) -> DataFrame:
+    """A row of each member for each of the ``others`` that its block meets."""
+    return members.withColumn("other", F.explode("others")).select(
+        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        (F.col("block") > F.col("other")).cast("int").alias("side"), "id", "part", value,
+    )
+
+
+def _joining_links(table: pa.Table, alike) -> pa.Table:
+    """Links that join the parts of one block, or of two; ``alike(i, others)`` picks the rows that are like row ``i``."""
     ids, sides = table["id"].to_pylist(), table["side"].to_numpy()
-    sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
-    sizes = np.array([len(s) for s in sets])
     group, links = np.unique(table["part"].to_numpy(), return_inverse=True)[1], []
     two = sides.max(initial=0) > 0
     for i in range(len(ids)):
         if two and sides[i]:
             break
-        ratio = np.minimum(sizes, sizes[i]) / np.maximum(sizes, sizes[i])
-        others = np.flatnonzero((group != group[i]) & (ratio >= SIMILARITY) & (sides > 0 if two else np.arange(len(ids)) > i))
+        others = np.flatnonzero((group != group[i]) & (sides > 0 if two else np.arange(len(ids)) > i))
+        for j in alike(i, others) if len(others) else ():
+            if group[j] != group[i]:
+                links.append((ids[i], ids[j]))
+                group[group == group[j]] = group[i]
+    return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
+
+
+def _sketch_links(table: pa.Table) -> pa.Table:
+    """Links by estimated similarity between parts of one block of sketches, or of two."""
+    table = table.sort_by([("side", "ascending"), ("id", "ascending")])
+    registers = np.frombuffer(b"".join(table["registers"].to_pylist()), "<u2").reshape(-1, REGISTERS)
+    return _joining_links(table, lambda i, others: others[estimate(registers[others], registers[i]) >= LIKELY])
+
+
+def _block_links(table: pa.Table) -> pa.Table:
+    """Links by full shingle sets between parts of one block of texts, or of two; texts of one part aren't compared."""
+    table = table.sort_by([("side", "ascending"), ("id", "ascending")])
+    sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+    sizes = np.array([len(s) for s in sets])
+
+    def alike(i: int, others: np.ndarray) -> np.ndarray:
+        ratio = np.minimum(sizes[others], sizes[i]) / np.maximum(sizes[others], sizes[i])
+        others = others[ratio >= SIMILARITY]
         if not len(others):
-            continue
+            return others
         values = np.concatenate([sets[j] for j in others])
         at = np.minimum(np.searchsorted(sets[i], values), sizes[i] - 1)
         common = np.add.reduceat((sets[i][at] == values).astype(np.int64), np.concatenate([[0], np.cumsum(sizes[others])[:-1]]))
         # In whole numbers, so that a pair just at the threshold counts.
-        alike = others[100 * common >= round(100 * SIMILARITY) * (sizes[i] + sizes[others] - common)]
-        for j in alike:
-            if group[j] != group[i]:
-                links.append((ids[i], ids[j]))
-                group[group == group[j]] = group[i]
-    return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
+        return others[100 * common >= round(100 * SIMILARITY) * (sizes[i] + sizes[others] - common)]
+
+    return _joining_links(table, alike)
 
 
 def _compared(texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -168,11 +219,7 @@ def _compared(texts: DataFrame, members: DataFrame) -> DataFrame:
 
     placed = texts.join(members, "id").select("id", "part", "component", "block", "others", "text")
     full = placed.mapInArrow(shingle, "id long, part long, component long, block int, others array<int>, shingles binary")
-    met = full.withColumn("other", F.explode("others")).select(
-        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        (F.col("block") > F.col("other")).cast("int").alias("side"), "id", "part", "shingles",
-    )
-    return met.groupBy("component", "low", "high").applyInArrow(_block_links, "a long, b long")
+    return _meetings(full, "shingles").groupBy("component", "low", "high").applyInArrow(_block_links, "a long, b long")
 
 
 def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -196,16 +243,7 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     joined = saved(components(first).select("id", F.col("component").alias("part")))
     large = families.join(sizes.where("blocks > 1").select("component"), "component").join(joined, "id", "left")
     large = saved(large.select("id", "component", F.coalesce("part", "id").alias("part")))
-    parts = large.groupBy("component", "part").agg(F.count(F.lit(1)).alias("n"))
-    # Blocks of texts apart come first in a family, then those of its largest part.
-    split = parts.groupBy("component").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n")).where("n > main.n").select(
-        "component", F.col("main.part").alias("main"),
-        F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int").alias("apart"), F.ceil(F.col("main.n") / BLOCK).cast("int").alias("rest"),
-    )
-    is_main, turn = F.col("part") == F.col("main"), F.xxhash64("id")
-    block = F.when(is_main, F.col("apart") + F.pmod(turn, "rest")).otherwise(F.pmod(turn, "apart")).cast("int")
-    others = F.sequence(F.lit(0), F.when(is_main, F.col("apart")).otherwise(F.col("apart") + F.col("rest")) - 1)
-    second = _compared(texts, large.join(split, "component").select("id", "part", "component", block.alias("block"), others.alias("others")))
+    second = _compared(texts, _split(large))
     return joined.select(F.col("id").alias("a"), F.col("part").alias("b")).unionAll(second)
 
 

@@ -141,6 +141,19 @@ def test_families_larger_than_a_block_match_all_pairs(spark, monkeypatch):
     assert 1 < len(set(found.values())) < 90
 
 
+def test_unlike_texts_of_one_band_do_not_hide_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 8)
+    made = np.random.default_rng(4).integers(0, 2**16, (40, near_copies.REGISTERS), np.uint16)
+    made[:, : near_copies.BAND] = 7  # the only band that two sketches share
+    for i in range(0, 40, 2):
+        other = made[i + 1, near_copies.BAND :: near_copies.BAND].copy()
+        made[i + 1] = made[i]
+        made[i + 1, near_copies.BAND :: near_copies.BAND] = other
+    sets = spark.createDataFrame([(i, bytearray(x.tobytes())) for i, x in enumerate(made)], "id long, registers binary")
+    links = {(min(r), max(r)) for r in near_copies._likely_links(sets).collect()}
+    assert links == {(i, i + 1) for i in range(0, 40, 2)}
+
+
 def test_sketches_estimate_similarity():
     pick = np.random.default_rng(3)
     for share in (0.5, 0.75, 0.9):
