@@ -2,8 +2,10 @@
 
 A pivot-permutation index: reference vectors (pivots) are sampled, and every
 vector is described by the pivots nearest to it.  Each pivot has an inverted
-list of the vectors it is near to.  Two vectors that share enough pivots meet
-in the list of the first pivot they share, where their cosine is computed.
+list of the vectors it is near to.  Two vectors that share a pivot meet in the
+list of the first one they share, where their cosine is computed.  Pivots keep
+a distance, so that a dense group has one in common instead of many that are
+all about equally near.
 """
 
 from __future__ import annotations
@@ -20,10 +22,12 @@ from kelpie.scratch import saved
 from kelpie.tables import read_table
 
 SIMILARITY = 0.98
-#: Pivots: twice the square root of the number of vectors, within these bounds.
+#: Vectors sampled as pivots: twice the square root of their number, within these bounds.
 PIVOTS = (32, 8192)
-#: Nearest pivots that describe a vector, and how many two vectors must share.
-NEAREST, SHARED = 8, 2
+#: Pivots whose cosine similarity reaches this are too close; the first one stays.
+APART = 0.9
+#: Nearest pivots that describe a vector.
+NEAREST = 8
 #: Vectors of an inverted list that a task compares with each other or with as many others.
 BLOCK = 1000
 
@@ -46,6 +50,15 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def spread_pivots(sample: np.ndarray) -> np.ndarray:
+    """Rows of ``sample`` without those too close to an earlier one that stays."""
+    unit, stays = _unit(sample), np.ones(len(sample), bool)
+    for i in range(len(sample)):
+        if stays[i]:
+            stays[i + 1 :] &= unit[i + 1 :] @ unit[i] < APART
+    return sample[stays]
+
+
 def _index(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     """One row per vector ``(label, id, n, embedding)`` and near pivot; ``near`` lists them all, nearest first."""
     unit = _unit(pivots) if len(pivots) else pivots
@@ -65,7 +78,7 @@ def _index(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     return described.select("*", F.explode("near").alias("pivot"))
 
 
-def _list_links(threshold: float, shared: int):
+def _list_links(threshold: float):
     """Links within one block of an inverted list, or between two: a row for each linked vector."""
 
     def link(table: pa.Table) -> pa.Table:
@@ -79,7 +92,7 @@ def _list_links(threshold: float, shared: int):
         a = np.flatnonzero(side == 0)
         b = a if one_block else np.flatnonzero(side == 1)
         earlier = has[:, names < pivot]
-        linked = (has[a] @ has[b].T >= shared) & (earlier[a] @ earlier[b].T == 0)
+        linked = earlier[a] @ earlier[b].T == 0
         linked &= unit[a] @ unit[b].T >= threshold
         if one_block:
             np.fill_diagonal(linked, False)
@@ -94,7 +107,7 @@ def _list_links(threshold: float, shared: int):
     return link
 
 
-def link_near_vectors(vectors: DataFrame, threshold: float = SIMILARITY, shared: int = SHARED) -> DataFrame:
+def link_near_vectors(vectors: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``vectors (vec_id, embedding, label)``.
 
     Only vectors with the same label are compared.  ``n_links`` counts the
@@ -107,7 +120,7 @@ def link_near_vectors(vectors: DataFrame, threshold: float = SIMILARITY, shared:
     distinct = saved(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("n")).select("label", "id", "n", "embedding"))
     count = min(PIVOTS[1], max(PIVOTS[0], int(2 * distinct.count() ** 0.5)))
     sample = distinct.orderBy(F.xxhash64("id"), "id").limit(count).select("embedding").toArrow()
-    pivots = rows_of(sample["embedding"]) if sample.num_rows else np.zeros((0, 1))
+    pivots = spread_pivots(rows_of(sample["embedding"])) if sample.num_rows else np.zeros((0, 1))
 
     postings = saved(_index(distinct, pivots))
     sizes = postings.groupBy("label", "pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
@@ -116,7 +129,7 @@ def link_near_vectors(vectors: DataFrame, threshold: float = SIMILARITY, shared:
         "label", "pivot", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
         (F.col("block") > F.col("other")).cast("int").alias("side"), "id", "n", "embedding", "near",
     )
-    links = saved(met.groupBy("label", "pivot", "low", "high").applyInArrow(_list_links(threshold, min(shared, max(1, len(pivots)))), "id long, links long, root long"))
+    links = saved(met.groupBy("label", "pivot", "low", "high").applyInArrow(_list_links(threshold), "id long, links long, root long"))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     grouped = components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
     found = distinct.join(counts, "id", "left").join(grouped, "id", "left").select(

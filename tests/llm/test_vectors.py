@@ -36,6 +36,19 @@ def test_near_vectors_match_all_pairs(spark):
     assert near_vectors.link_near_vectors(vectors.where("false")).count() == 0
 
 
+def test_dense_groups_are_linked_completely(spark):
+    pick = np.random.default_rng(9)
+    x = pick.normal(size=(6000, 64))
+    x[:2000] = x[0] + pick.normal(size=(2000, 64)) * 0.14  # a third of all, around the threshold
+    x = x.astype(np.float32).astype(float)
+    rows = [(i, v.tolist(), 0, 0) for i, v in enumerate(x)]
+    found = near_vectors.link_near_vectors(spark.createDataFrame(rows, SCHEMA)).orderBy("vec_id").collect()
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    expected = (x @ x.T >= 0.98).sum(1) - 1
+    assert expected.sum() > 100_000
+    assert [r.n_links for r in found] == expected.tolist()
+
+
 def test_non_finite_vectors_are_linked_with_nothing(spark):
     rows = [(i, [float("nan") if i == 1 else 1.0, float("inf") if i == 2 else 2.0], 0, 0) for i in range(5)]
     found = near_vectors.link_near_vectors(spark.createDataFrame(rows, SCHEMA)).orderBy("vec_id").collect()
