@@ -64,24 +64,29 @@ def count_grams(urls: DataFrame) -> DataFrame:
 
 
 def smooth(grams: DataFrame) -> DataFrame:
-    """``code, good, bad``: the probability of each character after each context, for all ``CELLS`` of them."""
+    """``context, good, bad``: the probabilities of all symbols after each possible context."""
     spark = grams.sparkSession
-    found = spark.range(1).select(F.col("id").alias("code"), F.lit(1 / COUNT).alias("good"), F.lit(1 / COUNT).alias("bad"))
+    even = F.array_repeat(F.lit(1 / COUNT), COUNT)
+    found = spark.range(1).select(F.col("id").alias("context"), even.alias("good"), even.alias("bad"))
     for order in range(ORDER + 1):
-        seen = grams.groupBy((F.col("code") % COUNT ** (order + 1)).cast("long").alias("code")).agg(
-            F.sum("good").alias("n_good"), F.sum("bad").alias("n_bad"))
-        cells = spark.range(COUNT ** (order + 1)).withColumnRenamed("id", "code").join(seen, "code", "left").na.fill(0)
-        shorter = found.withColumnRenamed("code", "short")
-        cells = cells.join(shorter, F.col("code") % COUNT**order == F.col("short"))
-        context = Window.partitionBy(F.floor(F.col("code") / COUNT))
+        size = COUNT**order
+        place = F.floor(F.col("code") / COUNT) % size, F.col("code") % COUNT
+        counts = grams.groupBy(place[0].alias("context"), place[1].alias("symbol")).agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+        seen = counts.groupBy("context").agg(*(part for kind in ("good", "bad") for part in (
+            F.map_from_entries(F.collect_list(F.struct("symbol", kind))).alias(f"n_{kind}"),
+            F.sum(kind).alias(f"total_{kind}"), F.count_if(F.col(kind) > 0).alias(f"kinds_{kind}"))))
+        shorter = found.withColumnRenamed("context", "short")
+        rows = spark.range(size).withColumnRenamed("id", "context").join(seen, "context", "left")
+        rows = rows.join(shorter, F.col("context") % max(size // COUNT, 1) == F.col("short"))
 
         def mixed(kind: str) -> Column:
-            """The context's own counts, and the shorter one's share for as many as there are different characters."""
-            n, total = F.col(f"n_{kind}"), F.sum(f"n_{kind}").over(context)
-            kinds = F.greatest(F.count_if(n > 0).over(context), F.lit(1))
-            return ((n + kinds * F.col(kind)) / (total + kinds)).alias(kind)
+            """The context's own counts, and the shorter one's share for as many as there are different symbols."""
+            kinds = F.greatest(F.col(f"kinds_{kind}"), F.lit(1))
+            total = F.coalesce(f"total_{kind}", F.lit(0)) + kinds
+            own = lambda symbol: F.coalesce(F.try_element_at(f"n_{kind}", symbol.cast("long")), F.lit(0))
+            return F.transform(kind, lambda p, symbol: (own(symbol) + kinds * p) / total).alias(kind)
 
-        found = cells.select("code", mixed("good"), mixed("bad"))
+        found = rows.select("context", mixed("good"), mixed("bad"))
     return found
 
 
@@ -139,9 +144,9 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     pages = pages.select("page_id", "url")
     known = ruled(pages).where("found IS NOT NULL").select("url", (F.col("found.verdict") == "allow").alias("good"))
     aside = F.pmod(F.xxhash64("url"), F.lit(4)) == 0
-    ratio = F.struct("code", F.ln(F.col("good") / F.col("bad")).cast("float").alias("ratio"))
-    cells = smooth(saved(count_grams(known.where(~aside)))).agg(F.sort_array(F.collect_list(ratio)).alias("cells"))
-    model = saved(cells.select(F.col("cells.ratio").alias("ratio")))
+    ratios = F.zip_with("good", "bad", lambda good, bad: F.ln(good / bad).cast("float")).alias("ratios")
+    contexts = smooth(saved(count_grams(known.where(~aside)))).select(F.struct("context", ratios).alias("x"))
+    model = saved(contexts.agg(F.flatten(F.sort_array(F.collect_list("x"))["ratios"]).alias("ratio")))
     threshold = saved(best_threshold(with_difference(known.where(aside), model)))
     judged = F.when(F.col("difference") >= threshold.scalar(), "allow").otherwise("block")
     return ruled(with_difference(pages, model)).select(

@@ -39,8 +39,8 @@ def test_rules_fit_hosts_their_subdomains_and_paths(spark):
 
 def test_probabilities_are_those_of_counted_contexts(spark):
     texts = [("http://ab.com/1", True), ("http://ab.com/22", True), ("ftp://b_É", False)]
-    got = {r.code: r for r in urls.smooth(urls.count_grams(spark.createDataFrame(texts, "url string, good boolean"))).collect()}
-    assert len(got) == urls.CELLS
+    got = {r.context: r for r in urls.smooth(urls.count_grams(spark.createDataFrame(texts, "url string, good boolean"))).collect()}
+    assert len(got) * urls.COUNT == urls.CELLS
     symbol = lambda c: urls.SYMBOLS.find("0" if c.isdigit() else c.lower()) + 1
     after = {}
     for text, good in texts:
@@ -56,10 +56,9 @@ def test_probabilities_are_those_of_counted_contexts(spark):
 
     for text in ("http", "//b.", "zzzz", "b.com", "m/12"):
         *context, last = [symbol(c) for c in text[-4:]]
-        code = sum(s * urls.COUNT ** (3 - i) for i, s in enumerate([*context, last]))
-        assert got[code].good == pytest.approx(chance(True, context, last)) and got[code].bad == pytest.approx(chance(False, context, last))
-    some = [got[i * urls.COUNT + s] for i in (0, 77) for s in range(urls.COUNT)]
-    assert math.fsum(r.good for r in some) == pytest.approx(2) and math.fsum(r.bad for r in some) == pytest.approx(2)
+        row = got[sum(s * urls.COUNT ** (2 - i) for i, s in enumerate(context))]
+        assert row.good[last] == pytest.approx(chance(True, context, last)) and row.bad[last] == pytest.approx(chance(False, context, last))
+        assert math.fsum(row.good) == pytest.approx(1) and math.fsum(row.bad) == pytest.approx(1)
 
 
 def test_the_model_goes_on_where_rules_end(spark):
