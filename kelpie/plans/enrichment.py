@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpie.functions.text import blank, normalize_nulls, nth_piece, piece_count
+from kelpie.operators.ordering import running
 from kelpie.plans.duck import TAB, split_sql
 from kelpie.report import JobReport, observe_into
 from kelpie.sources.files import orc_sink, read_declared
@@ -29,6 +30,7 @@ from kelpie.tables import read_table, table_path
 FACT_SCHEMA = "aid STRING, pkgname STRING, uptime BIGINT, type INT, country STRING, gpcategory STRING"
 # Layout of the enriched output.
 ENRICHED_SCHEMA = "code STRING, country STRING"
+DAY_MS = 86_400_000
 FACT_COLUMNS = ["aid", "pkgname", "uptime", "type", "country", "gpcategory"]
 
 
@@ -167,6 +169,38 @@ def device_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.select("aid", "facts", "first_seen", "last_seen", "packages", "last.code", F.col("last.name").alias("country"))
 
 
+def last_known(facts: DataFrame) -> DataFrame:
+    """``aid, uptime, seen``: for each device and time in ``facts (aid, uptime, known)``, the last known code up to then.
+
+    Of several codes at one time, the smallest counts.
+    """
+    moments = facts.groupBy("aid", "uptime").agg(F.min("known").alias("known"))
+    place = F.when(F.col("known").isNotNull(), F.struct("uptime", "known"))
+    latest = running(moments, ["aid"], F.floor(F.col("uptime") / DAY_MS), ["uptime"], {"last": (F.max, place)})
+    return latest.select("aid", "uptime", F.col("last.known").alias("seen"))
+
+
+def fill_missing_countries(spark: SparkSession, data_dir: str, report: JobReport | None = None) -> DataFrame:
+    """``aid, pkgname, uptime, code, country, filled``: every usage fact with its country.
+
+    A code that the dictionary lacks is replaced by the one that the device
+    was last seen with until then, if any.  ``report`` observes how many facts
+    are ``known``, ``filled`` or left ``without`` (``countries``).
+    """
+    names = _dictionary(spark, data_dir).where(~F.col("code").isin("", "null")).select("code", F.col("name").alias("country"))
+    codes = names.select(F.col("code").alias("known"))
+    facts = read_table(spark, data_dir, "app_facts").select("aid", "pkgname", "uptime", "country")
+    facts = facts.join(codes, F.col("country") == F.col("known"), "left").drop("country")
+    filled = facts.join(last_known(facts), ["aid", "uptime"]).select(
+        "aid", "pkgname", "uptime", F.coalesce("known", "seen").alias("code"), (F.col("known").isNull() & F.col("seen").isNotNull()).alias("filled"))
+    filled = observe_into(
+        filled, report, "countries",
+        F.count_if(F.col("code").isNotNull() & ~F.col("filled")).alias("known"),
+        F.count_if("filled").alias("filled"), F.count_if(F.col("code").isNull()).alias("without"),
+    )
+    return filled.join(names, "code", "left").select("aid", "pkgname", "uptime", "code", "country", "filled")
+
+
 # ------------------------------------------------------- DuckDB statements
 
 _DICTIONARY_CTE = f"""
@@ -221,3 +255,16 @@ dictionary AS (
     FROM app_facts GROUP BY aid
 )
 SELECT s.*, p.code, p.name AS country FROM spans s LEFT JOIN placed p ON p.aid = s.aid AND p.rn = 1"""
+
+FILLED_COUNTRIES_SQL = f"""
+WITH entries AS (SELECT line_no, {split_sql('value', TAB)} AS dp FROM country_codes),
+dictionary AS (
+    SELECT dp[1] AS code, arg_max(dp[2], line_no) AS name FROM entries
+    WHERE len(dp) >= 2 AND dp[1] NOT IN ('', 'null') GROUP BY dp[1]
+), facts AS (SELECT f.*, d.code AS known, row_number() OVER () AS id FROM app_facts f LEFT JOIN dictionary d ON f.country = d.code),
+seen AS (
+    SELECT f.id, arg_min(k.known, (-k.uptime, k.known)) AS code FROM facts f JOIN facts k
+    ON f.known IS NULL AND k.aid = f.aid AND k.known IS NOT NULL AND k.uptime <= f.uptime GROUP BY f.id
+)
+SELECT f.aid, f.pkgname, f.uptime, coalesce(f.known, s.code) AS code, d.name AS country, s.code IS NOT NULL AS filled
+FROM facts f LEFT JOIN seen s USING (id) LEFT JOIN dictionary d ON d.code = coalesce(f.known, s.code)"""

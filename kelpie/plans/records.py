@@ -199,6 +199,32 @@ def top_packages_by_country(spark: SparkSession, data_dir: str, n: int = 10, rep
     return ranked.select("country", "rn", "pkgname", "total")
 
 
+def feed_difference(lines: DataFrame, objects: DataFrame) -> DataFrame:
+    """Records that one of two feeds holds more often than the other, with ``in_lines`` and ``in_json``, how often."""
+    sides = (("in_lines", lines), ("in_json", objects))
+    tagged = [
+        records.select(*RECORD_COLUMNS, *(F.lit(int(side == name)).cast("long").alias(name) for name, _ in sides))
+        for side, records in sides
+    ]
+    counts = tagged[0].unionByName(tagged[1]).groupBy(*RECORD_COLUMNS).agg(*(F.sum(name).alias(name) for name, _ in sides))
+    return counts.where("in_lines != in_json")
+
+
+def app_feed_difference(spark: SparkSession, data_dir: str, report: JobReport | None = None) -> DataFrame:
+    """What the text and the JSON delivery of the app records don't agree on.
+
+    Lines left out go to ``report.frames``: ``rejected_lines`` and ``rejected_json``.
+    """
+    good, bad = split_records(read_table(spark, data_dir, "app_lines"))
+    feed = read_table(spark, data_dir, "app_json")
+    decoded = decode_json_objects(feed, RECORD_SCHEMA)
+    if report is not None:
+        report.frame("rejected_lines", bad)
+        empty = feed.where("value = ''").select(F.col("value").alias("line"))
+        report.frame("rejected_json", decoded.where("corrupt_record IS NOT NULL").select(F.col("corrupt_record").alias("line")).unionAll(empty))
+    return feed_difference(good, decoded.where("corrupt_record IS NULL"))
+
+
 # ------------------------------------------------------- DuckDB statements
 
 _RECORDS_CTE = f"""
@@ -257,3 +283,11 @@ TOP_PACKAGES_SQL = _RECORDS_CTE + """,
 totals AS (SELECT country, pkgname, CAST(sum(CAST(num AS HUGEINT)) AS DECIMAL(38,0)) AS total FROM records GROUP BY ALL)
 SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY total DESC, pkgname) AS INTEGER) AS rn, pkgname, total
 FROM totals QUALIFY rn <= 10"""
+
+FEED_DIFFERENCE_SQL = f"""
+WITH both_feeds AS (
+    SELECT country, gpcategory, pkgname, num, 1 AS a, 0 AS b FROM ({PARSED_RECORDS_SQL})
+    UNION ALL SELECT country, gpcategory, pkgname, num, 0, 1 FROM ({PARSED_JSON_SQL}) WHERE corrupt_record IS NULL
+)
+SELECT country, gpcategory, pkgname, num, CAST(sum(a) AS BIGINT) AS in_lines, CAST(sum(b) AS BIGINT) AS in_json
+FROM both_feeds GROUP BY ALL HAVING sum(a) <> sum(b)"""

@@ -1,6 +1,6 @@
-"""Visits over time: sessions and returning visitors from the access log.
+"""Visits over time: sessions, returning visitors and apps used at once, from the access log.
 
-Both jobs use the lines that have an ip, an app, a page and, as the fifth
+All jobs use the lines that have an ip, an app, a page and, as the fifth
 field, a UTC time such as ``2024-05-01T08:00:00.000Z``; other lines are left
 out and counted.  Lines are aggregated before any window, so that a gateway
 with a large share of all lines reaches no task as raw rows.
@@ -8,7 +8,7 @@ with a large share of all lines reaches no task as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kelpie.plans.weblog import STAGED_LINES_SQL, fields, well_formed
@@ -18,19 +18,28 @@ from kelpie.tables import read_table
 UTC_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 
 
-def timed_visits(lines: DataFrame, report: JobReport | None = None) -> DataFrame:
+def timed_visits(lines: DataFrame, report: JobReport | None = None, more: Column | None = None, needed: bool = False) -> DataFrame:
     """``ip, app, page, ms``: the lines with a time, in milliseconds since 1970.
 
-    ``report`` observes the line count and the lines left out as ``visits``.
+    ``more`` is one further column made of the line; if it is ``needed``, lines
+    where it is null are left out.  ``report`` observes the line count and the
+    lines left out as ``visits``.
     """
     line = F.col("value")
     text = F.get(F.split(line, " ", 6), 4)
     time = F.when(well_formed(line) & text.rlike(UTC_TIME), text).try_cast("timestamp")
-    timed = observe_into(
-        lines.select(line, F.unix_millis(time).alias("ms")), report, "visits",
-        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("ms").isNull()).alias("left_out"),
-    )
-    return timed.where(F.col("ms").isNotNull()).select(*fields(line), "ms")
+    parts = lines.select(line, F.unix_millis(time).alias("ms"), *([] if more is None else [more]))
+    extra = parts.columns[2:]
+    whole = F.col("ms").isNotNull()
+    for name in extra if needed else []:
+        whole &= F.col(name).isNotNull()
+    timed = observe_into(parts, report, "visits", F.count(F.lit(1)).alias("lines"), F.count_if(~whole).alias("left_out"))
+    return timed.where(whole).select(*fields(line), "ms", *extra)
+
+
+def day_of(ms: str) -> Column:
+    """The UTC day of a time in milliseconds since 1970."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col(ms) / 86_400_000).cast("int"))
 
 
 def sessions(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -58,12 +67,34 @@ def sessions(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 def retention(visits: DataFrame) -> DataFrame:
     """``app, first_day, day, visitors``: how many of the ips first seen on ``first_day`` came on ``day``."""
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ms") / 86_400_000).cast("int"))
-    days = visits.select("app", "ip", day.alias("day")).distinct()
+    days = visits.select("app", "ip", day_of("ms").alias("day")).distinct()
     first = F.min("day").over(Window.partitionBy("app", "ip"))
     return days.withColumn("first_day", first).groupBy("app", "first_day", "day").agg(F.count(F.lit(1)).alias("visitors"))
 
 
+def overlaps(whole: DataFrame, slot_minutes: int = 60) -> DataFrame:
+    """``app_a, app_b, overlaps, visitors, shared_ms``: visits of one ip to two apps that share an instant.
+
+    ``whole (ip, app, started_at, ended_at)`` are visits as ``sessions`` gives
+    them.  The later of two visits that overlap starts while the other lasts,
+    so they meet in the slot of time in which it starts.  An ip with very many
+    visits is spread over its slots.
+    """
+    ms = {"start": F.unix_millis("started_at"), "end": F.unix_millis("ended_at")}
+    slot = lambda at: F.floor(F.col(at) / (slot_minutes * 60_000))
+    spans = whole.select("ip", "app", *(c.alias(n) for n, c in ms.items()))
+    lasting = spans.select("*", F.explode(F.sequence(slot("start"), slot("end"))).alias("slot"))
+    meets = lasting.select("ip", "slot", *(F.col(c).alias(f"other_{c}") for c in ("app", "start", "end")))
+    later = (F.col("start") > F.col("other_start")) | ((F.col("start") == F.col("other_start")) & (F.col("app") > F.col("other_app")))
+    pairs = lasting.join(meets, ["ip", "slot"]).where(
+        (F.col("slot") == slot("start")) & (F.col("app") != F.col("other_app")) & later & (F.col("start") <= F.col("other_end")))
+    shared = F.least("end", "other_end") - F.col("start")
+    apps = F.least("app", "other_app").alias("app_a"), F.greatest("app", "other_app").alias("app_b")
+    per_visitor = pairs.groupBy(*apps, "ip").agg(F.count(F.lit(1)).alias("overlaps"), F.sum(shared).alias("shared_ms"))
+    return per_visitor.groupBy("app_a", "app_b").agg(
+        F.sum("overlaps").alias("overlaps"), F.count(F.lit(1)).alias("visitors"), F.sum("shared_ms").alias("shared_ms"))
+
+
 def visitor_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30, report: JobReport | None = None) -> DataFrame:
     """Sessions per visitor and app: length, page views, entry page and exit page."""
     return sessions(timed_visits(read_table(spark, data_dir, "access_lines"), report), gap_minutes)
@@ -74,15 +105,20 @@ def visitor_retention(spark: SparkSession, data_dir: str, report: JobReport | No
     return retention(timed_visits(read_table(spark, data_dir, "access_lines"), report))
 
 
+def overlapping_visits(spark: SparkSession, data_dir: str, gap_minutes: int = 30, report: JobReport | None = None) -> DataFrame:
+    """Which apps are used at the same time: for every two, how many visits of one visitor overlap, and for how long."""
+    return overlaps(visitor_sessions(spark, data_dir, gap_minutes, report))
+
+
 # ------------------------------------------------------- DuckDB statements
 
-_TIMED_SQL = STAGED_LINES_SQL + """
+TIMED_SQL = STAGED_LINES_SQL + """
 , timed AS (
-    SELECT ip, app, page, TRY_CAST(parts[5] AS TIMESTAMP) AS seen FROM staged
+    SELECT ip, app, page, parts[3] AS status, parts[4] AS size, TRY_CAST(parts[5] AS TIMESTAMP) AS seen FROM staged
     WHERE reason IS NULL AND regexp_full_match(parts[5], '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}Z')
 ), visits AS (SELECT * FROM timed WHERE seen IS NOT NULL)"""
 
-VISITOR_SESSIONS_SQL = _TIMED_SQL + """
+VISITOR_SESSIONS_SQL = TIMED_SQL + """
 , gaps AS (
     SELECT *, coalesce(seen - lag(seen) OVER (PARTITION BY ip, app ORDER BY seen) > INTERVAL 30 MINUTE, true) AS opens FROM visits
 ), numbered AS (
@@ -94,8 +130,19 @@ SELECT ip, app, first_at AS started_at, last_at AS ended_at, CAST(count(*) AS BI
        min(page) FILTER (WHERE seen = first_at) AS entry_page, min(page) FILTER (WHERE seen = last_at) AS exit_page
 FROM ends GROUP BY ip, app, session, first_at, last_at"""
 
-VISITOR_RETENTION_SQL = _TIMED_SQL + """
+VISITOR_RETENTION_SQL = TIMED_SQL + """
 , days AS (SELECT DISTINCT app, ip, CAST(seen AS DATE) AS day FROM visits),
 firsts AS (SELECT app, ip, min(day) AS first_day FROM days GROUP BY app, ip)
 SELECT app, first_day, day, CAST(count(*) AS BIGINT) AS visitors
 FROM days JOIN firsts USING (app, ip) GROUP BY app, first_day, day"""
+
+OVERLAPPING_VISITS_SQL = f"""
+WITH visits AS ({VISITOR_SESSIONS_SQL}),
+pairs AS (
+    SELECT a.app AS app_a, b.app AS app_b, a.ip,
+           date_diff('millisecond', greatest(a.started_at, b.started_at), least(a.ended_at, b.ended_at)) AS shared
+    FROM visits a JOIN visits b ON a.ip = b.ip AND a.app < b.app AND a.started_at <= b.ended_at AND b.started_at <= a.ended_at
+)
+SELECT app_a, app_b, CAST(count(*) AS BIGINT) AS overlaps, CAST(count(DISTINCT ip) AS BIGINT) AS visitors,
+       CAST(sum(shared) AS BIGINT) AS shared_ms
+FROM pairs GROUP BY ALL"""
