@@ -7,6 +7,10 @@ small next to the log.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,39 +74,22 @@ def consumer_lag(log: DataFrame, saved: DataFrame) -> DataFrame:
     """Per group and log partition: saved, earliest, end and start offsets, pending and skipped.
 
     ``pending`` counts retained messages, so compaction gaps don't matter.
-    Each message is counted once, in the interval between two of its
-    partition's start offsets that it falls into; a group's pending messages
-    are the sum of the intervals from its own start on.
+    The groups' start offsets take their place among a partition's messages,
+    which are counted up to there once for all groups.
     """
-    summary = partition_summary(log).select("topic", "part_id", "earliest_offset", "end_offset")
-    # One row with the ids of all groups, each of which reports on every partition.
-    groups = saved.agg(F.collect_set("group_id").alias("groups"))
-    rows = summary.crossJoin(groups).select(F.explode("groups").alias("group_id"), *summary.columns)
-    positions = saved.select("group_id", "topic", "part_id", F.col("until_offset").alias("saved_offset"))
-    rows = rows.join(positions, ["group_id", "topic", "part_id"], "left")
+    summary = partition_summary(log).select(*PARTITION, "earliest_offset", "end_offset", "messages")
+    positions = saved.select("group_id", *PARTITION, F.col("until_offset").alias("saved_offset"))
+    # Every group reports on every partition.
+    rows = summary.crossJoin(saved.select("group_id").distinct()).join(positions, ["group_id", *PARTITION], "left")
     rows = rows.withColumn("start_offset", F.greatest("saved_offset", "earliest_offset"))
-    starts = rows.groupBy("topic", "part_id").agg(F.sort_array(F.collect_set("start_offset")).alias("starts"))
-    passed = F.size(F.filter("starts", lambda s: s <= F.col("msg_offset")))
-    intervals = (
-        log.select("topic", "part_id", "msg_offset")
-        .join(starts, ["topic", "part_id"])
-        .groupBy("topic", "part_id", passed.alias("interval"))
-        .agg(F.count(F.lit(1)).alias("n"), F.first("starts").alias("starts"))
-        .where("interval > 0")
-    )
-    # An interval's start is that of every group that is pending there, or later than it.
-    intervals = intervals.select("topic", "part_id", F.get("starts", F.col("interval") - 1).alias("since"), "n")
-    pending = (
-        rows.select("group_id", "topic", "part_id", "start_offset")
-        .join(intervals, ["topic", "part_id"])
-        .where("since >= start_offset")
-        .groupBy("group_id", "topic", "part_id")
-        .agg(F.sum("n").alias("pending"))
-    )
-    out = rows.join(pending, ["group_id", "topic", "part_id"], "left")
+    messages = log.select(*PARTITION, F.col("msg_offset").alias("place"), F.lit(1).alias("message"), F.lit(None).cast("string").alias("group_id"))
+    marks = rows.select(*PARTITION, F.col("start_offset").alias("place"), F.lit(0).alias("message"), "group_id")
+    placed = running(messages.unionByName(marks), PARTITION, F.floor(F.col("place") / SPAN), ["place", "message"], {"passed": (F.sum, "message")})
+    passed = placed.where("message = 0").select("group_id", *PARTITION, "passed")
+    out = rows.join(passed, ["group_id", *PARTITION])
     return out.select(
         "group_id", "topic", "part_id", "saved_offset", "earliest_offset", "end_offset", "start_offset",
-        F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending"),
+        (F.col("messages") - F.col("passed")).cast("bigint").alias("pending"),
         _skipped(F.col("saved_offset"), F.col("earliest_offset")).alias("skipped"),
     )
 
@@ -206,16 +193,23 @@ def checked_starts(summary: DataFrame, saved: DataFrame, group: str, topic: str)
                        "saved_offset", "earliest_offset", "end_offset")
 
 
-def from_starts(log: DataFrame, starts: DataFrame) -> DataFrame:
-    """Messages of the topics in ``starts``, at or after their partition's start.
+def unread(log: DataFrame, starts: DataFrame) -> DataFrame:
+    """Messages at or after their partition's start in ``starts``; all of a partition without one.
 
-    A partition without a start is new since the starts were taken and is
-    read from its first message.
+    The positions, one row a partition, become a condition on ``part_id`` and
+    ``msg_offset`` that the scan can check, so that it passes over what was read before.
     """
-    return unread(log.join(starts.select("topic").distinct(), "topic", "left_semi"), starts)
-
-
-def unread(log: DataFrame, starts: DataFrame) -> DataFrame:
-    """Messages at or after their partition's start in ``starts``; all of a partition without one."""
-    known = log.join(starts.select(*PARTITION, "start_offset"), PARTITION, "left")
-    return known.where(F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))).drop("start_offset")
+    known = defaultdict(dict)
+    for r in starts.select(*PARTITION, "start_offset").where("start_offset IS NOT NULL").collect():
+        known[r.topic][r.part_id] = r.start_offset
+    if not known:
+        return log
+    part, later = F.col("part_id"), [~F.col("topic").isin(*known)]
+    for topic, parts in known.items():
+        of_topic = F.col("topic") == topic
+        later.append(of_topic & ~part.isin(*parts))
+        later += [of_topic & (part == p) & (F.col("msg_offset") >= start) for p, start in parts.items()]
+    # Joined in pairs, so that many partitions don't make a deep expression.
+    while len(later) > 1:
+        later = [reduce(or_, later[i : i + 2]) for i in range(0, len(later), 2)]
+    return log.where(later[0])

@@ -15,7 +15,7 @@ from kelpie.operators import offsets
 from kelpie.operators.joins import keep_listed
 from kelpie.plans.duck import UNDERSCORE, signed_digits_sql, split_sql
 from kelpie.report import JobReport, observe_into
-from kelpie.sources.files import print_lines
+from kelpie.sources.files import print_rows
 from kelpie.sources.messages import (
     MESSAGE_COLUMNS,
     kafka_rows,
@@ -81,11 +81,10 @@ def reconcile_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def consume_typed_records(spark: SparkSession, data_dir: str, report: JobReport | None = None) -> DataFrame:
     """Each records-topic message with its decoded ``data`` and a ``corrupt`` flag.
 
-    Corrupt payloads never stop the job; the tasks print where they are, and
+    Corrupt payloads never stop the job; the tasks that decode them print where they are, and
     ``report`` observes how many there were (``payloads.corrupt``).
     """
-    decoded = decoded_records(spark, data_dir)
-    print_lines(decoded.where("corrupt").select(F.format_string("corrupt payload: %s-%d at %d", "topic", "part_id", "msg_offset")))
+    decoded = print_rows(decoded_records(spark, data_dir), "corrupt", "corrupt payload: {topic}-{part_id} at {msg_offset}")
     return observe_into(decoded, report, "payloads", F.count(F.lit(1)).alias("messages"),
                         F.count_if("corrupt").alias("corrupt"))
 

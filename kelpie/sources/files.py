@@ -7,6 +7,9 @@ than appending to it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,6 +51,16 @@ def print_lines(df: DataFrame) -> None:
     foreach_sink(df, show)
 
 
+def print_rows(df: DataFrame, flag: str, template: str) -> DataFrame:
+    """``df`` unchanged; the tasks that make it print those of its rows where ``flag`` is true."""
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.filter(batch.column(flag)).to_pylist():
+                print(template.format(**row))
+            yield batch
+    return df.mapInArrow(show, df.schema)
+
+
 def ensure_partitions(df: DataFrame, min_partitions: int | None) -> DataFrame:
     """Repartition (round robin) only when fewer than ``min_partitions``."""
     if min_partitions and df.rdd.getNumPartitions() < min_partitions:

@@ -40,7 +40,7 @@ def test_stream_consume_reconciled(spark, sf_small, scratch_dir):
     log = spark.read.parquet(log_path).where("topic = 'words'")
     starts = offsets.reconciled_starts(offsets.partition_summary(log), spark.read.parquet(os.path.join(sf_small, "saved_offsets.parquet")),
                                        "grp_replay", "words")
-    expected = offsets.from_starts(log, starts).select("topic", "part_id", "msg_offset").collect()
+    expected = offsets.unread(log, starts).select("topic", "part_id", "msg_offset").collect()
     got = read_messages(spark, out).select("topic", "part_id", "msg_offset").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
     assert len(got) > 0

@@ -79,4 +79,4 @@ def test_starts_stay_as_first_taken_and_new_partitions_are_read(spark, scratch_d
     again = cons.fixed_starts(spark.createDataFrame([("t", 0, 9)], schema), f"{scratch_dir}/starts")
     assert again.collect() == first.collect()
     log = spark.createDataFrame([("t", 0, 4), ("t", 0, 5), ("t", 1, 0), ("u", 0, 7)], "topic string, part_id int, msg_offset long")
-    assert sorted(tuple(r) for r in offsets.from_starts(log, again).select("topic", "part_id", "msg_offset").collect()) == [("t", 0, 5), ("t", 1, 0)]
+    assert sorted(tuple(r) for r in offsets.unread(log.where("topic = 't'"), again).select("topic", "part_id", "msg_offset").collect()) == [("t", 0, 5), ("t", 1, 0)]

@@ -65,3 +65,53 @@ def test_new_checkpoint_continues_from_the_ledger(spark, scratch_dir):
     add(9, 11)
     run("second")
     assert sorted(r.msg_offset for r in read_messages(spark, f"{scratch_dir}/out").collect()) == list(range(3, 11))
+
+
+@pytest.mark.parametrize("policy", ["saved", "reconciled", "checked"])
+def test_topic_that_is_empty_at_the_first_start(spark, scratch_dir, policy):
+    # Made-up messages and positions: at first the log holds another topic only.
+    def add(topic, first, last, part=0):
+        rows_ = [(topic, part, o, None, str(o)) for o in range(first, last)]
+        log = spark.createDataFrame(rows_, LOG.replace("long, msg_offset", "int, msg_offset"))
+        log.withColumn("msg_ts", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/log")
+
+    def run():
+        main(["stream", "consume", "--source", f"{scratch_dir}/log", "--saved", f"{scratch_dir}/saved", "--group", "g", "--topic", "t",
+              "--policy", policy, "--output", f"{scratch_dir}/out", "--ledger", f"{scratch_dir}/ledger", "--checkpoint", f"{scratch_dir}/cp"])
+
+    spark.createDataFrame([("other", "t", 0, 5)], "group_id string, topic string, part_id int, until_offset long").write.parquet(f"{scratch_dir}/saved")
+    add("u", 0, 3)
+    run()
+    add("t", 0, 5)
+    run()
+    add("t", 5, 7)
+    add("t", 0, 2, part=1)
+    run()
+    got = sorted((r.topic, r.part_id, r.msg_offset) for r in read_messages(spark, f"{scratch_dir}/out").collect())
+    assert got == [*(("t", 0, o) for o in range(7)), ("t", 1, 0), ("t", 1, 1)]
+
+
+def test_scan_passes_over_what_was_read(spark, sf_mid, capsys):
+    log = spark.read.parquet(f"{sf_mid}/visit_messages.parquet")
+    starts = offsets.last_saves(spark.read.parquet(f"{sf_mid}/offset_saves.parquet"), "grp_trial").withColumnRenamed("saved_offset", "start_offset")
+    unread = offsets.unread(log, starts)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    unread.explain()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = capsys.readouterr().out.split("PushedFilters: ")[1]
+    assert "GreaterThanOrEqual(msg_offset," in pushed and "EqualTo(part_id," in pushed
+    known = {(r.topic, r.part_id): r.start_offset for r in starts.collect()}
+    expected = [r for r in log.select("topic", "part_id", "msg_offset").collect() if r.msg_offset >= known.get((r.topic, r.part_id), 0)]
+    assert sorted(unread.select("topic", "part_id", "msg_offset").collect()) == sorted(expected)
+    many = spark.createDataFrame([("visits", p, 10) for p in range(3000)], "topic string, part_id int, start_offset long")
+    assert offsets.unread(log, many).count() == log.where("msg_offset >= 10").count()
+
+
+def test_lag_of_groups_with_equal_and_distant_starts(spark, monkeypatch):
+    # Made-up positions below, inside and beyond a log with a gap.
+    monkeypatch.setattr(offsets, "SPAN", 3)
+    log = spark.createDataFrame([("t", 0, o) for o in (5, 6, 9, 10)], "topic string, part_id int, msg_offset long").withColumn("msg_ts", F.current_timestamp())
+    saved = [("a", 0), ("b", 7), ("c", 9), ("d", 9), ("e", 50), ("f", None)]
+    table = spark.createDataFrame([(g, "t" if o is not None else "u", 0, o or 0) for g, o in saved], "group_id string, topic string, part_id int, until_offset long")
+    got = {r.group_id: (r.start_offset, r.pending) for r in offsets.consumer_lag(log, table).collect()}
+    assert got == {"a": (5, 4), "b": (7, 2), "c": (9, 2), "d": (9, 2), "e": (50, 0), "f": (5, 4)}
