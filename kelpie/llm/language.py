@@ -7,7 +7,6 @@ out of order, and by the length of the list where the language lacks it.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,6 @@ PROFILE = 300
 #: Most texts that each language's profile is learned from; those with the lowest hash of their id.
 TRAINING_ROWS = 5_000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _letters() -> np.ndarray:
@@ -77,8 +75,10 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], size: i
     """``doc_id, lang_pred, score`` for each row of ``docs``; only ``text`` is looked at.
 
     ``lang_pred`` is the language whose profile is nearest (ties: the first
-    by name), or ``und`` for a text that is null or has no letter.  ``score``
-    tells how much nearer it is than the next: 0 for a tie, up to 1.
+    by name), or ``und`` for a text that is null or has no letter; fractions
+    and digits in circles are none.  ``score`` tells how much nearer it is than
+    the next: 0 for a tie, up to 1.  Texts of any length are read whole, rows
+    that repeat get the same answer, and an empty table gives no rows.
     """
     langs = sorted(profiles)
     codes = np.unique(np.concatenate([np.zeros(0, np.uint64), *profiles.values()]))
@@ -87,7 +87,7 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], size: i
         places[np.searchsorted(codes, profiles[lang]), i] = np.arange(len(profiles[lang]))
 
     def nearest(text: str | None, letters: np.ndarray) -> tuple[str, float]:
-        if not langs or not text or not _LETTER.search(text):
+        if not langs or not any(map(str.isalpha, text or "")):
             return UNKNOWN, 0.0
         own = most_frequent(*ngram_counts(text, letters), size)
         at = np.searchsorted(codes, own)

@@ -38,6 +38,13 @@ def usable(embedding: str = "embedding"):
     return F.col(embedding).isNotNull() & ~bad & F.exists(embedding, lambda x: x != 0)
 
 
+def of_usual_length(vectors: DataFrame, embedding: str = "embedding") -> DataFrame:
+    """Rows whose vector is as long as most; of two equally frequent lengths, the longer counts.  Empty ones go."""
+    sizes = vectors.where(F.size(embedding) > 0).groupBy(F.size(embedding).alias("size")).agg(F.count(F.lit(1)).alias("n"))
+    usual = sizes.agg(F.max_by("size", F.struct("n", "size"))).first()[0]
+    return vectors.where(F.size(embedding) == F.lit(usual))
+
+
 def rows_of(column: pa.Array) -> np.ndarray:
     """A list column of equally long vectors as a matrix in double precision."""
     if isinstance(column, pa.ChunkedArray):
@@ -112,11 +119,12 @@ def link_near_vectors(vectors: DataFrame, threshold: float = SIMILARITY) -> Data
 
     Only vectors with the same label are compared.  ``n_links`` counts the
     others linked directly; ``component_id`` is the smallest id that links
-    lead to.  Vectors without a label, or that are null, zero or not finite,
-    are linked with nothing.  Equal vectors are compared once.
+    lead to.  Vectors without a label, that are null, empty, zero or not finite,
+    or of another length than most are linked with nothing.  Equal vectors and
+    repeated rows are compared once and count each; an empty table gives no rows.
     """
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding"), "label")
-    good = vectors.where(usable() & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
+    good = of_usual_length(vectors.where(usable() & F.col("label").isNotNull() & F.col("vec_id").isNotNull()))
     distinct = saved(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("n")).select("label", "id", "n", "embedding"))
     count = min(PIVOTS[1], max(PIVOTS[0], int(2 * distinct.count() ** 0.5)))
     sample = distinct.orderBy(F.xxhash64("id"), "id").limit(count).select("embedding").toArrow()

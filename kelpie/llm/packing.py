@@ -41,10 +41,11 @@ _UNUSUAL = ("<|", "\0", "\u03a3", "\x1c", "\x1d", "\x1e", "\x1f")
 
 
 def _classes() -> dict[str, str]:
-    """Letters and numbers of Unicode as the inside of a character class."""
-    runs: dict[str, list[list[int]]] = {"L": [], "N": []}
+    """Letters, numbers and unassigned characters of Unicode as the inside of a character class."""
+    runs: dict[str, list[list[int]]] = {"L": [], "N": [], "Cn": []}
     for code in range(sys.maxunicode + 1):
-        kind = runs.get(unicodedata.category(chr(code))[0])
+        category = unicodedata.category(chr(code))
+        kind = runs.get(category, runs.get(category[0]))
         if kind is None:
             continue
         if kind and kind[-1][1] == code - 1:
@@ -85,16 +86,23 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     for name, ranges in classes.items():
         pattern = pattern.replace(f"[\\p{{{name}}}]", f"[{ranges}]").replace(f"\\p{{{name}}}", ranges)
     find_parts = re.compile(pattern).findall
+    # The tokenizer may know characters that this Python's Unicode tables lack.
+    unassigned = re.compile(f"[{classes['Cn']}]").search
     known: dict[str, bytes] = {}
 
+    def slowly(text: str) -> bytes:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def encode(text: str) -> bytes:
         if any(x in text for x in _UNUSUAL):
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return slowly(text)
         words = unicodedata.normalize("NFC", text).lower().split()
         if len(known) > _REMEMBERED_WORDS:
             known.clear()
         new = [w for w in set(words) if w not in known]
         if new:
+            if unassigned("".join(new)):
+                return slowly(text)
             parts = [find_parts(w) for w in new]
             ids = merges.encode_to_numpy("\0".join(chain.from_iterable(parts)) + "\0").astype("<u4")
             ends = np.flatnonzero(closes[ids])[np.cumsum([len(p) for p in parts]) - 1]

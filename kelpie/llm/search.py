@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kelpie.llm.near_vectors import rows_of
+from kelpie.llm.near_vectors import of_usual_length, rows_of
 from kelpie.scratch import saved
 from kelpie.tables import read_table
 
@@ -89,10 +89,11 @@ def search_top(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     ``vectors (vec_id, embedding)`` hold whole numbers whose inner products
     stay below 2^53.  Equal scores rank by smaller id.  Rows with a null id,
-    vector or component take no part; rows that repeat count once.
+    vector or component take no part, nor do empty vectors and those of another
+    length than most.  Rows that repeat count once; an empty table gives no rows.
     """
     usable = F.col("embedding").isNotNull() & F.col("vec_id").isNotNull() & ~F.exists("embedding", lambda x: x.isNull())
-    vectors = vectors.where(usable).select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("embedding")).dropDuplicates(["id"])
+    vectors = of_usual_length(vectors.where(usable)).select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("embedding")).dropDuplicates(["id"])
     square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
     count, longest = vectors.agg(F.count(F.lit(1)), F.max(square)).first()
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("embedding").toArrow()

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kelpie.llm.near_vectors import of_usual_length
 from kelpie.tables import read_table
 
 COMPONENTS = 8
@@ -209,10 +210,9 @@ def usable_vectors(embeddings: DataFrame, steps: int = 1024, offset: int = 100_0
     frequent lengths, the longer one stays).
     """
     bad = F.exists("embedding", lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
-    good = embeddings.where((F.size("embedding") > 0) & ~bad)
-    usual = good.groupBy(F.size("embedding").alias("size")).agg(F.count(F.lit(1)).alias("n")).agg(F.max_by("size", F.struct("n", "size"))).first()[0]
+    good = of_usual_length(embeddings.where(~bad))
     whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * steps) + offset)
-    return good.where(F.size("embedding") == F.lit(usual)).select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("vector"))
+    return good.select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("vector"))
 
 
 def whiten_embeddings(embeddings: DataFrame, count: int = COMPONENTS) -> DataFrame:

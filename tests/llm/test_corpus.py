@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import unicodedata
 import zlib
 from collections import Counter
 
@@ -206,6 +207,22 @@ def test_held_out_languages_are_recognised(spark, sf_mid, docs, none):
     assert language.identify_languages(none, language.learn_profiles(none)).count() == 0
 
 
+def test_texts_without_letters_have_no_language(spark, docs):
+    odd = ["½ ² ①", "12 34", "_", "٣", "☃", "ª", "½ x", "語"]
+    found = language.identify_languages(spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string"), language.learn_profiles(docs))
+    assert [r.lang_pred == "und" for r in found.orderBy("doc_id").collect()] == [not any(c.isalpha() for c in t) for t in odd]
+
+
+def test_every_character_gets_the_tokenizers_ids():
+    path = packing.tokenizer_file()
+    encode, tokenizer = packing.word_encoder(path), Tokenizer.from_file(path)
+    for first in range(0, 0x110000, 512):
+        chars = [chr(c) for c in range(first, first + 512) if not 0xD800 <= c < 0xE000]
+        known = [c for c in chars if unicodedata.category(c) != "Cn"]
+        for text in ("".join(f"a{c}b {c} 1{c}" for c in known), " ".join(c for c in chars if c not in known)[:200]):
+            assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_held_out_quality_labels_are_predicted(spark, sf_mid, docs, none):
     found = quality.quality_scores(spark, sf_mid).where("held_out")
     truth = spark.read.parquet(f"{sf_mid}/labels.parquet").select("doc_id", "quality")

@@ -73,3 +73,13 @@ def test_components_of_paths_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (201, 200), (200, 201), (300, 300)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 150)}, 200: 200, 201: 200}
+
+
+def test_empty_vectors_and_other_lengths_take_no_part(spark):
+    rows = [(i, [1.0, 2.0 + i % 2], 0, 0) for i in range(6)] + [(10, [], 0, 0), (11, [1.0], 0, 0), (12, [1.0, 2.0, 0.0], 0, 0)]
+    vectors = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    found = {r.vec_id: r for r in near_vectors.link_near_vectors(vectors).collect()}
+    assert len(found) == 9 and all(found[i].n_links == 0 and found[i].kept for i in (10, 11, 12)) and found[4].component_id == 0
+    best = search.search_top(vectors, F.lit(True), 2).collect()
+    assert {r.query_id for r in best} | {r.vec_id for r in best} == set(range(6))
+    assert search.search_top(vectors.where("vec_id = 10"), F.lit(True), 2).count() == 0
