@@ -234,26 +234,32 @@ def test_held_out_quality_labels_are_predicted(spark, sf_mid, docs, none):
     assert quality.score_quality(none, quality.fit_quality(none, labels)).count() == 0
 
 
-def test_losses_are_those_of_counted_words_and_pairs(spark, docs, none):
+@pytest.mark.parametrize("share", [relevance.FREQUENT, 0.05, 2])
+def test_losses_are_those_of_words_after_others(spark, docs, none, monkeypatch, share):
+    monkeypatch.setattr(relevance, "FREQUENT", share)  # all, some or no pairs are looked up inside the tasks
     target = spark.createDataFrame([("one two, One",), (None,)], "text string")
     found = {r.doc_id: r for r in relevance.score_relevance(docs, target).collect()}
     assert found[5].difference is None and found[6].target_loss is None and found[7].n_chars == 5
     assert relevance.score_relevance(docs, target).count() == docs.count()
     assert relevance.score_relevance(none, target).count() == 0
 
-    def grams(text):
+    def pairs(text):
         w = re.findall(r"\w+|[^\w\s]", text.lower())
-        return Counter(w) + Counter(zip(w, w[1:]))
+        return Counter(zip(["", *w], w))
+
+    texts = ["one two three", "two, one two", "four", "four four! one", *["the the end, the end"] * 9]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    ours, theirs = pairs("one two, One"), sum(map(pairs, texts), Counter())
+    vocabulary = len({w for _, w in [*ours, *theirs]})
+
+    def loss(counts, pair):
+        before = sum(n for (w, _), n in counts.items() if w == pair[0])
+        return -math.log((counts[pair] + relevance.SMOOTHING / vocabulary) / (before + relevance.SMOOTHING))
 
-    texts = ["one two three", "two, one two", "four", "four four! one"]
-    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    ours, theirs = grams("one two, One"), sum(map(grams, texts), Counter())
     for r in relevance.score_relevance(rows, target).collect():
-        mine = grams(texts[r.doc_id])
-        far = {g: theirs[g] / theirs.total() for g in mine}
-        near = {g: (ours[g] / ours.total() + far[g]) / 2 for g in mine}
-        for loss, p in ((r.target_loss, near), (r.corpus_loss, far)):
-            assert loss == pytest.approx(-sum(n * math.log(p[g]) for g, n in mine.items()) / mine.total())
+        own = pairs(texts[r.doc_id])
+        for got, counts in ((r.target_loss, ours), (r.corpus_loss, theirs)):
+            assert got == pytest.approx(sum(n * loss(counts, p) for p, n in own.items()) / own.total())
 
 
 def test_texts_in_rare_scripts_are_told_apart(spark):
