@@ -40,7 +40,34 @@ NOTICES = (
     Notice("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
     Notice("cc-by-nd", "cc by nd", "licensed under cc by nd 4 0"),
     Notice("bsd", "bsd license", "released under the bsd license"),
+    Notice("bsd-2-clause", "bsd 2 clause license", "bsd 2 clause license"),
+    Notice("bsd-3-clause", "bsd 3 clause license", "bsd 3 clause license"),
     Notice("mpl", "mozilla public license", "subject to the terms of the mozilla public license"),
+    # Wording of the licences themselves, for files that hold one without its name.
+    Notice("mit", "to deal in the software without restriction",
+           "associated documentation files the software to deal in the software without restriction including without limitation the rights"),
+    Notice("isc", "for any purpose with or without fee is hereby granted",
+           "distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice"),
+    Notice("bsd", "redistribution and use in source and binary forms",
+           "redistribution and use in source and binary forms with or without modification are permitted provided that"),
+    Notice("bsd-3-clause", "may be used to endorse or promote products derived from this software",
+           "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    Notice("apache-2.0", "each contributor hereby grants to you a perpetual worldwide",
+           "subject to the terms and conditions of this license each contributor hereby grants to you a perpetual worldwide non exclusive"),
+    Notice("gpl-2.0", "you may copy and distribute verbatim copies of the program s source code",
+           "you may copy and distribute verbatim copies of the program s source code as you receive it in any medium"),
+    Notice("gpl-3.0", "you may convey verbatim copies of the program s source code",
+           "you may convey verbatim copies of the program s source code as you receive it in any medium"),
+    Notice("agpl", "must prominently offer all users interacting with it remotely",
+           "your modified version must prominently offer all users interacting with it remotely through a computer network"),
+    Notice("mpl", "contributor hereby grants you a world wide royalty free",
+           "each contributor hereby grants you a world wide royalty free non exclusive license"),
+    Notice("zlib", "in no event will the authors be held liable for any damages arising from the use",
+           "in no event will the authors be held liable for any damages arising from the use of this software"),
+    Notice("bsl-1.0", "to any person or organization obtaining a copy of the software",
+           "free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    Notice("unlicense", "free and unencumbered software released into the public domain",
+           "this is free and unencumbered software released into the public domain"),
 )
 
 
@@ -64,7 +91,8 @@ def scan_licenses(files: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> Da
 
     ``matches`` lists each place of each key phrase: ``label``, ``base``,
     ``word`` (where the phrase starts, from 0) and ``score`` (above 0, 1 for
-    a whole notice).  A null or empty text has no words and no match.
+    a whole notice).  A null or empty text has no words and no match.  Texts are
+    read whole, rows that repeat get the same matches, and an empty table gives no rows.
     """
     words = files.select("doc_id", words_of(F.col("text")).alias("words"))
     idf = word_idf(words, sorted({w for n in notices for w in n.text.split()}))

@@ -177,6 +177,40 @@ def test_licence_phrases_match_a_plain_search(docs, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
+FULL_TEXTS = {
+    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use""",
+    "bsd,bsd-3-clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that:
+        3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+        derived from this software without specific prior written permission.""",
+    "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted""",
+    "bsd-3-clause": "BSD 3-Clause License",
+    "": """With or without permission, people use and distribute software for any purpose. The names of the authors may be used to promote
+        the public domain; each contributor is free, and a license is a license.""",
+}
+
+
+def test_licence_texts_are_known_without_their_names(spark):
+    table = spark.createDataFrame(list(enumerate(FULL_TEXTS.values())), "doc_id long, text string")
+    found = licenses.scan_licenses(table).orderBy("doc_id").collect()
+    assert [",".join(sorted({m.label for m in r.matches})) for r in found] == list(FULL_TEXTS)
+    assert all(0 < m.score <= 1 for r in found for m in r.matches) and found[0].matches[0].score == pytest.approx(1)
+
+
+def test_licence_columns_match_a_plain_search(spark, odd_dir):
+    phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
+    labelled = 0
+    for r in licenses.document_licenses(spark, odd_dir).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), texts[r.doc_id] or ""))
+        places = [(i, label) for phrase, label in phrases.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()]
+        starts, base = [i for i, _ in places], {label for _, label in places}
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(words), len(places), min(starts, default=None), max(starts, default=None))
+        assert r.base_labels == ",".join(sorted(base)) and base <= set(r.labels.split(",")) | {""} and 0 <= r.score <= 1
+        labelled += bool(base)
+    assert labelled > 10
+
+
 def test_short_branches_pass_their_budget_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 500), ("b", "z", 500)], "k0 string, k1 string, tokens long")
     got = {(r.k0, r.k1): r.budget for r in mixing.leaf_budgets(leaves, 2, 400, 1, {"a": 1, "b": 1, "a/x": 1, "a/y": 1}, 0.5).collect()}
