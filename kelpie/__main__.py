@@ -20,7 +20,7 @@ import argparse
 import inspect
 import sys
 
-from kelpie.plans import enrichment, keyed, messages, records, visits, weblog, words
+from kelpie.plans import catalogue, enrichment, journeys, keyed, messages, records, traffic, usage, visits, weblog, words
 
 JOBS = {
     "app_traffic": weblog.app_traffic_report,
@@ -34,6 +34,15 @@ JOBS = {
     "page_views_by_status": weblog.page_views_by_status,
     "visitor_sessions": visits.visitor_sessions,
     "visitor_retention": visits.visitor_retention,
+    "overlapping_visits": visits.overlapping_visits,
+    "traffic_subtotals": traffic.traffic_subtotals,
+    "response_size_percentiles": traffic.response_size_percentiles,
+    "frequent_pages": traffic.frequent_pages,
+    "app_feed_difference": records.app_feed_difference,
+    "fill_missing_countries": enrichment.fill_missing_countries,
+    "packages_used_together": usage.packages_used_together,
+    "purchase_path": journeys.purchase_path,
+    "json_field_catalogue": catalogue.json_field_catalogue,
     "device_profiles": enrichment.device_profiles,
     "top_packages_by_country": records.top_packages_by_country,
     "consumer_lag_history": messages.consumer_lag_history,
@@ -85,7 +94,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--master", help="Spark master for local runs, e.g. local[8]")
     stream = sub.add_parser("stream", help="run a streaming job over a folder of arriving files")
-    stream.add_argument("job", choices=["word-counts", "page-views", "visitors", "visitor-estimates", "consume"])
+    stream.add_argument("job", choices=[
+        "word-counts", "page-views", "visitors", "visitor-estimates", "consume", "next-events", "silent-users"])
     stream.add_argument("--source", required=True, help="folder of arriving Parquet files")
     stream.add_argument("--output", required=True)
     stream.add_argument("--checkpoint", required=True)
@@ -153,6 +163,7 @@ def _stream(spark, args) -> None:
     from kelpie.sources.messages import stream_message_log
     from kelpie.streaming import consumer as cons
     from kelpie.streaming import counts
+    from kelpie.streaming import journeys as follow
 
     once = not args.continuous
     if args.job == "consume":
@@ -171,6 +182,10 @@ def _stream(spark, args) -> None:
         consumer = cons.Consumer([cons.message_output(args.output)], ledger=ledger, on_ranges=cons.print_ranges)
         query = cons.consume(log_stream, consumer, args.checkpoint, starts, available_now=once,
                              continues=[args.output, *([ledger.path] if ledger else [])])
+    elif args.job in ("next-events", "silent-users"):
+        events = counts.line_stream(spark, args.source, schema=follow.EVENT_SCHEMA)
+        job = follow.next_events_after_errors if args.job == "next-events" else follow.silences
+        query = job(events, args.output, args.checkpoint, available_now=once)
     else:
         lines = counts.line_stream(spark, args.source)
         if args.job == "word-counts" and args.mode == "per-batch":

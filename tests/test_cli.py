@@ -64,3 +64,12 @@ def test_run_prints_side_counts(spark, sf_small, scratch_dir, capsys):
     assert "page_views: lines=" in printed and "malformed=" in printed
     assert main(["run", "parse_records", "--data", sf_small, "--show", "3"]) == 0
     assert "rejected:" in capsys.readouterr().out
+
+
+def test_stream_silent_users(spark, scratch_dir):
+    from kelpie.streaming.journeys import read_silences
+
+    events = spark.sql("SELECT id AS event_id, id % 2 AS user_id, TIMESTAMP_NTZ'2024-01-01' + make_dt_interval(id) AS ts, 'view' AS event_type FROM range(4)")
+    events.write.parquet(f"{scratch_dir}/in")
+    assert main(["stream", "silent-users", "--source", f"{scratch_dir}/in", "--output", f"{scratch_dir}/out", "--checkpoint", f"{scratch_dir}/cp"]) == 0
+    assert sorted((r.user_id, r.last_ts.day) for r in read_silences(spark, f"{scratch_dir}/out").collect()) == [(0, 1), (1, 2)]
