@@ -4,37 +4,70 @@ from __future__ import annotations
 
 import atexit
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from kelpie.session import has_shared_dir, shared_dir
 
-_made: list[tuple[SparkSession, str]] = []
+#: Tables by path: those that stay until Python ends, and those of the block that runs.
+_lasting: dict[str, DataFrame] = {}
+_current: ContextVar[dict[str, DataFrame]] = ContextVar("tables", default=_lasting)
 
 
-def saved(df: DataFrame) -> DataFrame:
+def saved(df: DataFrame, instead_of: DataFrame | None = None) -> DataFrame:
     """Write ``df`` as Parquet and read it back.
 
     The rows are computed once, later steps don't depend on the executors
     that made them, and values that differ between runs of a task (row ids,
     sampled ranges) stay fixed.  The table lies below ``spark.checkpoint.dir``,
-    or below the warehouse where that is unset, and goes when Python ends.
+    or below the warehouse where that is unset.  It goes at the end of the
+    ``temporary_tables`` block it is made in, or else when Python ends;
+    ``instead_of``, a saved table that nothing else reads, goes at once.
     """
+    return _save(df, instead_of, _current.get())
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Callable[..., DataFrame]]:
+    """Remove the tables saved inside the block at its end.
+
+    Results must be written or collected before.  The block yields a function
+    that works like ``saved``, but whose tables outlive the block::
+
+        with temporary_tables():
+            sorted_word_count(spark, data_dir).write.parquet(output)
+    """
+    around, own = _current.get(), {}
+    token = _current.set(own)
+    try:
+        yield lambda df, instead_of=None: _save(df, instead_of, around)
+    finally:
+        _current.reset(token)
+        _remove(own, list(own))
+
+
+def _save(df: DataFrame, instead_of: DataFrame | None, tables: dict[str, DataFrame]) -> DataFrame:
     spark = df.sparkSession
     root = shared_dir(spark) if has_shared_dir(spark) else spark.conf.get("spark.sql.warehouse.dir")
     path = f"{root.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    tables[path] = df  # before it is written, so that a failed write leaves nothing behind
     df.write.parquet(path)
-    if not _made:
-        atexit.register(_remove_made)
-    _made.append((spark, path))
-    return spark.read.schema(df.schema).parquet(path)
+    tables[path] = spark.read.schema(df.schema).parquet(path)
+    if instead_of is not None:
+        _remove(tables, [p for p, table in tables.items() if table is instead_of])
+    return tables[path]
 
 
-def _remove_made() -> None:
-    for spark, path in _made:
-        context = spark.sparkContext
+def _remove(tables: dict[str, DataFrame], paths: list[str]) -> None:
+    for path in paths:
+        context = tables.pop(path).sparkSession.sparkContext
         if context._jsc is None:
             continue
         target = context._jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
-    _made.clear()
+
+
+atexit.register(lambda: _remove(_lasting, list(_lasting)))
