@@ -18,7 +18,7 @@ from kelpie.llm.mixing import mix_sources, source_tree
 from kelpie.llm.near_copies import group_near_copies
 from kelpie.llm.packing import pack_documents, tokenizer_file
 from kelpie.llm.quality import fit_quality, score_quality
-from kelpie.scratch import saved
+from kelpie.scratch import temporary_tables
 from kelpie.tables import read_table
 
 #: Share of the remaining words that the training mix takes.
@@ -98,5 +98,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over ``documents``; each stage's result is written before the next one reads it."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
-        docs = saved(stage(spark, docs, sf_dir))
+        with temporary_tables() as keep:
+            docs = keep(stage(spark, docs, sf_dir), instead_of=docs)
     return STAGES[-1][1](spark, docs, sf_dir)

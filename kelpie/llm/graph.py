@@ -27,7 +27,7 @@ def components(links: DataFrame) -> DataFrame:
         large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").select(F.explode(F.array(F.struct("a", "low"), F.struct(F.col("b").alias("a"), "low"))).alias("x"))
-        links = saved(small.select("x.a", F.col("x.low").alias("b")).where("a != b").distinct())
+        links = saved(small.select("x.a", F.col("x.low").alias("b")).where("a != b").distinct(), instead_of=links)
     found = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return found.unionAll(links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 

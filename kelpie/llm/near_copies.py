@@ -31,6 +31,8 @@ LIKELY = 0.5
 #: Texts that a task compares with each other or with as many others, and how
 #: many texts of a larger family visit each of its blocks.
 BLOCK, VISITORS = 256, 16
+#: Slots in which the frequencies of shingles are counted.
+SLOTS = 2**18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -137,7 +139,7 @@ def _likely_links(sets: DataFrame) -> DataFrame:
     joined = components(near).select("id", F.col("component").alias("part"))
     # Both members of a band of two have met.
     members = shared.where("n > 2").select("id", F.col("band").alias("component")).join(joined, "id", "left")
-    members = _split(saved(members.select("id", "component", F.coalesce("part", "id").alias("part"))))
+    members = _split(saved(members.select("id", "component", F.coalesce("part", "id").alias("part"), F.lit(True).alias("leader"))))
     met = _meetings(members.join(sets.select("id", "registers"), "id"), "registers")
     return near.unionAll(met.groupBy("component", "low", "high").applyInArrow(_sketch_links, "a long, b long"))
 
@@ -145,16 +147,21 @@ def _likely_links(sets: DataFrame) -> DataFrame:
 def _split(members: DataFrame) -> DataFrame:
     """``id, part, component, block, others``: blocks of each component in which several parts are left.
 
-    Blocks of texts apart come first, then those of the largest part, which meet only the former.
+    Two members need to meet only if their parts differ and one of them is a
+    ``leader``.  Either the largest part or all who don't lead can therefore
+    stay among themselves, whichever leaves less to compare.  Their blocks come
+    last and meet only the others' blocks, which meet all.
     """
-    parts = members.groupBy("component", "part").agg(F.count(F.lit(1)).alias("n"))
-    split = parts.groupBy("component").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n")).where("n > main.n").select(
-        "component", F.col("main.part").alias("main"),
-        F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int").alias("apart"), F.ceil(F.col("main.n") / BLOCK).cast("int").alias("rest"),
+    parts = members.groupBy("component", "part").agg(F.count(F.lit(1)).alias("n"), F.count_if("leader").alias("leaders"))
+    split = parts.groupBy("component").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n"), F.sum("leaders").alias("leaders"))
+    apart = F.least(F.col("n") - F.col("main.n"), "leaders")
+    split = split.where("n > main.n AND leaders > 0").select(
+        "component", F.col("main.part").alias("main"), (F.col("leaders") < F.col("n") - F.col("main.n")).alias("led"),
+        F.ceil(apart / BLOCK).cast("int").alias("apart"), F.ceil((F.col("n") - apart) / BLOCK).cast("int").alias("rest"),
     )
-    is_main, turn = F.col("part") == F.col("main"), F.xxhash64("id")
-    block = F.when(is_main, F.col("apart") + F.pmod(turn, "rest")).otherwise(F.pmod(turn, "apart")).cast("int")
-    others = F.sequence(F.lit(0), F.when(is_main, F.col("apart")).otherwise(F.col("apart") + F.col("rest")) - 1)
+    stays, turn = F.when(F.col("led"), ~F.col("leader")).otherwise(F.col("part") == F.col("main")), F.xxhash64("id")
+    block = F.when(stays, F.col("apart") + F.pmod(turn, "rest")).otherwise(F.pmod(turn, "apart")).cast("int")
+    others = F.sequence(F.lit(0), F.when(stays, F.col("apart")).otherwise(F.col("apart") + F.col("rest")) - 1)
     return members.join(split, "component").select("id", "part", "component", block.alias("block"), others.alias("others"))
 
 
@@ -210,25 +217,69 @@ def _block_links(table: pa.Table) -> pa.Table:
 
 
 def _compared(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """Links between ``members (id, part, component, block, others)``: each block meets the ``others`` of its family."""
+    """Links between ``members (id, part, component, block, others)``: each block meets the ``others`` of its component."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = pa.array([shingle_set(t).tobytes() for t in batch.column(5).to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], packed], ["id", "part", "component", "block", "others", "shingles"])
+            packed = pa.array([shingle_set(t).tobytes() for t in batch.column(2).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], packed], ["id", "places", "shingles"])
 
-    placed = texts.join(members, "id").select("id", "part", "component", "block", "others", "text")
-    full = placed.mapInArrow(shingle, "id long, part long, component long, block int, others array<int>, shingles binary")
+    places = members.groupBy("id").agg(F.collect_list(F.struct("part", "component", "block", "others")).alias("places"))
+    placed = texts.join(places, "id").select("id", "places", "text")
+    kind = places.schema["places"].dataType.simpleString()
+    full = placed.mapInArrow(shingle, f"id long, places {kind}, shingles binary").select("id", "shingles", F.inline("places"))
     return _meetings(full, "shingles").groupBy("component", "low", "high").applyInArrow(_block_links, "a long, b long")
 
 
+def _sharing_rare_shingles(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """``id, part, component, leader`` of ``members (id, part, component)``, with a new component for each rare shingle of a text.
+
+    Shingles are ordered by how frequent they are.  Of two sets that are
+    similar enough, the larger one has a shingle among its rarest quarter that
+    is among the rarest seventh of the smaller one; there, the text leads.
+    Frequencies are counted in ``SLOTS`` slots: they only shape the order, and
+    any order that all texts share finds all pairs.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            shingles = np.concatenate([np.zeros(0, np.uint64), *map(shingle_set, batch.column(0).to_pylist())])
+            seen += np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        slots = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(seen[slots])], ["slot", "n"])
+
+    found = texts.join(members, "id").select("text", "id", "part", "component")
+    counted = found.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(SLOTS, np.int64)
+    frequency[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    percent = round(100 * SIMILARITY)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, rows, keys, leads = batch.column(0).to_pylist(), [], [], []
+            for i, (text, family) in enumerate(zip(texts, batch.column(3).to_pylist())):
+                s = shingle_set(text)
+                size, leading = (len(s) + 1 - -(-share * len(s) // whole) for share, whole in ((percent, 100), (2 * percent, 100 + percent)))
+                rarest = s[np.lexsort((s, frequency[(s % np.uint64(SLOTS)).astype(np.int64)]))[:size]]
+                rows.append(np.full(size, i))
+                keys.append(_mix(rarest + _mix(np.full(1, family, np.int64).view(np.uint64))).view(np.int64))
+                leads.append(np.arange(size) < leading)
+            if rows:
+                at = pa.array(np.concatenate(rows))
+                columns = [batch.column(1).take(at), batch.column(2).take(at), pa.array(np.concatenate(keys)), pa.array(np.concatenate(leads))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "part", "component", "leader"])
+
+    return found.mapInArrow(pick, "id long, part long, component long, leader boolean")
+
+
 def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Enough links ``a, b`` between sets with the required similarity to join all that are connected.
 
     A family of texts that may be alike is compared in blocks.  Some of its
     texts visit every block, so copies of one original are joined in a single
-    pass.  Only texts that are still apart from the largest part of their
-    family then meet all the others.
+    pass.  Where several parts are left, texts of different parts are then
+    compared if they share a shingle that is rare for both.
     """
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(sets.select("id", "digest"), "id").select("id", "text")
     families = saved(components(_likely_links(sets)))
@@ -243,7 +294,9 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     joined = saved(components(first).select("id", F.col("component").alias("part")))
     large = families.join(sizes.where("blocks > 1").select("component"), "component").join(joined, "id", "left")
     large = saved(large.select("id", "component", F.coalesce("part", "id").alias("part")))
-    second = _compared(texts, _split(large))
+    several = large.groupBy("component").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
+    rare = saved(_sharing_rare_shingles(texts, large.join(several.select("component"), "component")))
+    second = _compared(texts, _split(rare))
     return joined.select(F.col("id").alias("a"), F.col("part").alias("b")).unionAll(second)
 
 
