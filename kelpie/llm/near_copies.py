@@ -31,6 +31,8 @@ LIKELY = 0.5
 #: Texts that a task compares with each other or with as many others, and how
 #: many texts of a larger family visit each of its blocks.
 BLOCK, VISITORS = 256, 16
+#: Texts apart from their family's largest part that simply meet all the others.
+FEW = 4 * BLOCK
 #: Slots in which the frequencies of shingles are counted.
 SLOTS = 2**18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -144,6 +146,13 @@ def _likely_links(sets: DataFrame) -> DataFrame:
     return near.unionAll(met.groupBy("component", "low", "high").applyInArrow(_sketch_links, "a long, b long"))
 
 
+def _comparisons(members: DataFrame, *keys: str) -> DataFrame:
+    """For each group of ``members (part, leader, *keys)``: how many are ``apart`` in the sense of ``_split``, and the ``cost`` of comparing them."""
+    parts = members.groupBy(*keys, "part").agg(F.count(F.lit(1)).alias("n"), F.count_if("leader").alias("leaders"))
+    sizes = parts.groupBy(*keys).agg(F.sum("n").alias("n"), F.least(F.sum("n") - F.max("n"), F.sum("leaders")).alias("apart"))
+    return sizes.select(*keys, "apart", (F.col("apart").cast("double") * F.col("n")).alias("cost"))
+
+
 def _split(members: DataFrame) -> DataFrame:
     """``id, part, component, block, others``: blocks of each component in which several parts are left.
 
@@ -232,7 +241,7 @@ def _compared(texts: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _sharing_rare_shingles(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """``id, part, component, leader`` of ``members (id, part, component)``, with a new component for each rare shingle of a text.
+    """``id, part, family, component, leader`` of ``members (id, part, component)``: each rare shingle of a family is a component.
 
     Shingles are ordered by how frequent they are.  Of two sets that are
     similar enough, the larger one has a shingle among its rarest quarter that
@@ -267,10 +276,10 @@ def _sharing_rare_shingles(texts: DataFrame, members: DataFrame) -> DataFrame:
                 leads.append(np.arange(size) < leading)
             if rows:
                 at = pa.array(np.concatenate(rows))
-                columns = [batch.column(1).take(at), batch.column(2).take(at), pa.array(np.concatenate(keys)), pa.array(np.concatenate(leads))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "part", "component", "leader"])
+                columns = [*(batch.column(i).take(at) for i in (1, 2, 3)), pa.array(np.concatenate(keys)), pa.array(np.concatenate(leads))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "part", "family", "component", "leader"])
 
-    return found.mapInArrow(pick, "id long, part long, component long, leader boolean")
+    return found.mapInArrow(pick, "id long, part long, family long, component long, leader boolean")
 
 
 def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -278,10 +287,11 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     A family of texts that may be alike is compared in blocks.  Some of its
     texts visit every block, so copies of one original are joined in a single
-    pass.  Where several parts are left, texts of different parts are then
-    compared if they share a shingle that is rare for both.
+    pass.  Texts that are still apart from the largest part of their family
+    then meet all the others, or those that share a shingle that is rare for
+    both, whichever compares fewer texts.
     """
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(sets.select("id", "digest"), "id").select("id", "text")
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
     families = saved(components(_likely_links(sets)))
     sizes = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     members = families.join(sizes, "component").withColumn("turn", F.xxhash64("id"))
@@ -294,9 +304,16 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     joined = saved(components(first).select("id", F.col("component").alias("part")))
     large = families.join(sizes.where("blocks > 1").select("component"), "component").join(joined, "id", "left")
     large = saved(large.select("id", "component", F.coalesce("part", "id").alias("part")))
-    several = large.groupBy("component").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
-    rare = saved(_sharing_rare_shingles(texts, large.join(several.select("component"), "component")))
-    second = _compared(texts, _split(rare))
+    large = large.withColumn("leader", F.lit(True))
+    wide = saved(_comparisons(large, "component").where(F.col("apart") > FEW))
+    if not wide.isEmpty():
+        rare = saved(_sharing_rare_shingles(texts, large.join(wide.select("component"), "component")))
+        by_shingle = _comparisons(rare, "family", "component").groupBy("family").agg(F.sum("cost").alias("shared_cost"))
+        fewer = wide.join(by_shingle, F.col("component") == F.col("family"), "left").where("coalesce(shared_cost, 0) < cost")
+        fewer = saved(fewer.select(F.col("component").alias("family")))
+        large = large.join(fewer, F.col("component") == F.col("family"), "left_anti")
+        large = large.unionByName(rare.join(fewer, "family", "left_semi").drop("family"))
+    second = _compared(texts, _split(large))
     return joined.select(F.col("id").alias("a"), F.col("part").alias("b")).unionAll(second)
 
 

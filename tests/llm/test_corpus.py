@@ -124,8 +124,10 @@ def test_near_copies_match_all_pairs(docs, none):
     assert near_copies.group_near_copies(none).count() == 0
 
 
-def test_families_larger_than_a_block_match_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("few", [0, 1000])
+def test_families_larger_than_a_block_match_all_pairs(spark, monkeypatch, few):
     monkeypatch.setattr(near_copies, "BLOCK", 4)
+    monkeypatch.setattr(near_copies, "FEW", few)
     monkeypatch.setattr(near_copies, "VISITORS", 1)
     pick = random.Random(11)
     base, rows = words(1, 120), []
