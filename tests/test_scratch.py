@@ -1,5 +1,6 @@
 """Intermediate tables go when they are no longer needed."""
 
+import gc
 import os
 
 import pytest
@@ -23,6 +24,36 @@ def test_repeated_jobs_leave_no_tables(spark, sf_small):
     assert tables(spark) == before and len(counts) == 1
 
 
+def collect_garbage(spark) -> None:
+    gc.collect()
+    for _ in range(3):
+        spark._jvm.System.gc()
+
+
+def test_tables_go_once_nothing_reads_them(spark, sf_small):
+    collect_garbage(spark)
+    saved(spark.range(1))
+    before, expected = tables(spark), sorted_word_count(spark, sf_small).collect()
+    for _ in range(10):
+        assert sorted_word_count(spark, sf_small).collect() == expected
+        collect_garbage(spark)
+    assert len(tables(spark) - before) <= 2
+
+
+def test_tables_stay_while_a_result_or_a_view_reads_them(spark):
+    derived = saved(spark.range(10)).where("id > 3").selectExpr("id * 2 AS x").alias("a")
+    joined = derived.join(derived.alias("b"), "x").groupBy().count()
+    saved(spark.range(7)).where("id > 1").createOrReplaceTempView("kept_rows")
+    cached = saved(spark.range(6)).where("id > 2").persist()
+    del derived
+    for _ in range(3):
+        collect_garbage(spark)
+        saved(spark.range(1))
+    assert joined.first()[0] == 6 and spark.table("kept_rows").count() == 5 and cached.count() == 3
+    cached.unpersist()
+    spark.catalog.dropTempView("kept_rows")
+
+
 def test_kept_and_replaced_tables(spark):
     before = tables(spark)
     with temporary_tables():
