@@ -22,8 +22,13 @@ from kelpie.scratch import saved
 from kelpie.tables import read_table
 
 SIMILARITY = 0.98
-#: Vectors sampled as pivots: twice the square root of their number, within these bounds.
-PIVOTS = (32, 8192)
+#: Vectors sampled as pivots: twice the square root of their number, but at least so many.
+PIVOTS = 32
+#: Memory for the pivots in each task.  With 64 components these are 131,072, enough for 4 billion vectors;
+#: beyond that, the inverted lists grow with the table.
+PIVOT_BYTES = 64 << 20
+#: Cosines with pivots that a task holds at a time.
+COSINES = 1 << 23
 #: Pivots whose cosine similarity reaches this are too close; the first one stays.
 APART = 0.9
 #: Nearest pivots that describe a vector.
@@ -57,26 +62,32 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def spread_pivots(sample: np.ndarray) -> np.ndarray:
+def spread_pivots(sample: np.ndarray, step: int = 1024) -> np.ndarray:
     """Rows of ``sample`` without those too close to an earlier one that stays."""
     unit, stays = _unit(sample), np.ones(len(sample), bool)
-    for i in range(len(sample)):
-        if stays[i]:
-            stays[i + 1 :] &= unit[i + 1 :] @ unit[i] < APART
+    for start in range(0, len(sample), step):
+        block = slice(start, start + step)
+        for before in range(0, start, step):
+            earlier = unit[before : before + step][stays[before : before + step]]
+            stays[block] &= (unit[block] @ earlier.T < APART).all(1)
+        apart = unit[block] @ unit[block].T < APART
+        for i in range(len(apart)):
+            if stays[start + i]:
+                stays[start + i + 1 : start + step] &= apart[i, i + 1 :]
     return sample[stays]
 
 
 def _index(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """One row per vector ``(label, id, n, embedding)`` and near pivot; ``near`` lists them all, nearest first."""
-    unit = _unit(pivots) if len(pivots) else pivots
-    depth = min(NEAREST, len(pivots))
+    """One row per vector ``(label, id, n, embedding)`` and near pivot; ``near`` lists them all."""
+    unit = (_unit(pivots) if len(pivots) else pivots).astype(np.float32)
+    depth, step = min(NEAREST, len(pivots)), max(1, COSINES // max(1, len(pivots)))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
-                closeness = _unit(rows_of(part.column(3))) @ unit.T
-                near = np.argsort(-closeness, axis=1, kind="stable")[:, :depth].astype(np.int32)
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
+                closeness = _unit(rows_of(part.column(3))).astype(np.float32) @ unit.T
+                near = np.argpartition(-closeness, depth - 1, axis=1)[:, :depth].astype(np.int32)
                 lists = pa.ListArray.from_arrays(np.arange(0, near.size + 1, depth, dtype=np.int32), pa.array(near.ravel()))
                 yield pa.RecordBatch.from_arrays([*part.columns, lists], ["label", "id", "n", "embedding", "near"])
 
@@ -126,7 +137,9 @@ def link_near_vectors(vectors: DataFrame, threshold: float = SIMILARITY) -> Data
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding"), "label")
     good = of_usual_length(vectors.where(usable() & F.col("label").isNotNull() & F.col("vec_id").isNotNull()))
     distinct = saved(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("n")).select("label", "id", "n", "embedding"))
-    count = min(PIVOTS[1], max(PIVOTS[0], int(2 * distinct.count() ** 0.5)))
+    width = distinct.select(F.size("embedding")).first()
+    most = PIVOT_BYTES // (8 * width[0]) if width else PIVOTS
+    count = min(most, max(PIVOTS, int(2 * distinct.count() ** 0.5)))
     sample = distinct.orderBy(F.xxhash64("id"), "id").limit(count).select("embedding").toArrow()
     pivots = spread_pivots(rows_of(sample["embedding"])) if sample.num_rows else np.zeros((0, 1))
 

@@ -21,8 +21,9 @@ from kelpie.scratch import saved
 from kelpie.tables import read_table
 
 PIVOTS = 24
-#: Queries and candidates that meet in one task.
-QUERY_BLOCK, CANDIDATE_BLOCK = 4000, 8000
+#: Bytes of query and candidate vectors that meet in one task.  A candidate is
+#: sent to each block of queries, so these are the larger ones.
+QUERY_BYTES, CANDIDATE_BYTES = 16 << 20, 4 << 20
 #: Candidates evaluated at a time.
 STEP = 512
 
@@ -100,7 +101,8 @@ def search_top(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     pivots = rows_of(sample["embedding"]) if count else np.zeros((0, 1))
     table = saved(_pivot_table(vectors, pivots, longest or 0.0).withColumn("asks", F.coalesce(F.expr("id IS NOT NULL") & is_query, F.lit(False))))
     asked = table.where("asks").count()
-    query_blocks, blocks = asked // QUERY_BLOCK + 1, count // CANDIDATE_BLOCK + 1
+    width = 8 * pivots.shape[1]
+    query_blocks, blocks = asked * width // QUERY_BYTES + 1, count * width // CANDIDATE_BYTES + 1
 
     def block(n: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")

@@ -1,6 +1,7 @@
 """Vector operators against brute force on small invented rows, odd ones included."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from kelpie.llm import near_vectors, search
@@ -55,7 +56,22 @@ def test_non_finite_vectors_are_linked_with_nothing(spark):
     assert [r.n_links for r in found] == [2, 0, 0, 2, 2]
 
 
-def test_search_matches_all_inner_products(spark):
+def test_pivots_keep_their_distance(spark):
+    pick = np.random.default_rng(3)
+    x = pick.normal(size=(40, 8))[pick.integers(0, 40, 500)] + pick.normal(size=(500, 8)) * 0.2
+    unit, stay = x / np.linalg.norm(x, axis=1, keepdims=True), []
+    for i in range(len(x)):
+        if all(unit[i] @ unit[j] < near_vectors.APART for j in stay):
+            stay.append(i)
+    assert 40 < len(stay) < 400
+    for step in (1, 7, 64, 1024):
+        assert (near_vectors.spread_pivots(x, step) == x[stay]).all()
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 22, 2000])
+def test_search_matches_all_inner_products(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(search, "CANDIDATE_BYTES", 4 * block_bytes)
+    monkeypatch.setattr(search, "QUERY_BYTES", block_bytes)
     vectors, rows = table(spark, whole=True)
     vectors = vectors.where("vec_id < 401")
     found = sorted(search.search_top(vectors, F.col("id") % 20 == 0, 5).collect())
