@@ -19,10 +19,12 @@ import sys
 import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,19 +35,25 @@ CAPACITY = 4096
 END_ID = 2
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PLACED = PIECES + ", sequence_id long, offset long"
-# Words whose ids a task remembers before it starts afresh.
-_REMEMBERED_WORDS = 500_000
+# Bytes of text that a task encodes at once; its different words take several times as much memory.
+_BLOCK_BYTES = 8 << 20
 # Texts with these go through the tokenizer itself: special tokens, the word
 # mark used below, and characters that Python lower-cases or splits differently.
 _UNUSUAL = ("<|", "\0", "\u03a3", "\x1c", "\x1d", "\x1e", "\x1f")
 
 
+def _is_unusual(text: str) -> bool:
+    """True for what Python may read differently, unassigned characters included: the tokenizer may know them."""
+    if any(x in text for x in _UNUSUAL):
+        return True
+    return not text.isascii() and any(unicodedata.category(c) == "Cn" for c in set(text))
+
+
 def _classes() -> dict[str, str]:
-    """Letters, numbers and unassigned characters of Unicode as the inside of a character class."""
-    runs: dict[str, list[list[int]]] = {"L": [], "N": [], "Cn": []}
+    """Letters and numbers of Unicode as the inside of a character class."""
+    runs: dict[str, list[list[int]]] = {"L": [], "N": []}
     for code in range(sys.maxunicode + 1):
-        category = unicodedata.category(chr(code))
-        kind = runs.get(category, runs.get(category[0]))
+        kind = runs.get(unicodedata.category(chr(code))[0])
         if kind is None:
             continue
         if kind and kind[-1][1] == code - 1:
@@ -55,19 +63,13 @@ def _classes() -> dict[str, str]:
     return {k: "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in v) for k, v in runs.items()}
 
 
-def word_encoder(path: str) -> Callable[[str], bytes]:
-    """Text to token ids (little-endian unsigned 32-bit) for a BPE file with word ends.
-
-    Gives the ids of ``Tokenizer.encode``, several times as fast: the
-    file's merges run in tiktoken with a mark byte for the end of a word,
-    and ids of a word are looked up when it comes again.
-    """
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
+    """The encoder for the content of a tokenizer file; a Python worker keeps it for its next task."""
     import tiktoken
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    with open(path, encoding="utf-8") as file:
-        stated = json.load(file)
+    tokenizer, stated = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
     end = stated["model"]["end_of_word_suffix"]
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -82,48 +84,65 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     closes = np.zeros(max(ranks.values()) + 1, bool)
     closes[[rank for token, rank in ranks.items() if token.endswith(b"\0") and len(token) > 1]] = True
 
-    pattern, classes = stated["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"], _classes()
-    for name, ranges in classes.items():
+    pattern = stated["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+    for name, ranges in _classes().items():
         pattern = pattern.replace(f"[\\p{{{name}}}]", f"[{ranges}]").replace(f"\\p{{{name}}}", ranges)
     find_parts = re.compile(pattern).findall
-    # The tokenizer may know characters that this Python's Unicode tables lack.
-    unassigned = re.compile(f"[{classes['Cn']}]").search
-    known: dict[str, bytes] = {}
 
     def slowly(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode(text: str) -> bytes:
-        if any(x in text for x in _UNUSUAL):
-            return slowly(text)
-        words = unicodedata.normalize("NFC", text).lower().split()
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if unassigned("".join(new)):
-                return slowly(text)
-            parts = [find_parts(w) for w in new]
-            ids = merges.encode_to_numpy("\0".join(chain.from_iterable(parts)) + "\0").astype("<u4")
-            ends = np.flatnonzero(closes[ids])[np.cumsum([len(p) for p in parts]) - 1]
-            stops = (4 * ends + 4).tolist()
-            packed = ids.tobytes()
-            known.update((w, packed[a:b]) for w, a, b in zip(new, [0, *stops], stops))
-        return b"".join(map(known.__getitem__, words))
+    def encode(texts: list[str]) -> list[bytes]:
+        slow = {i: slowly(text) for i, text in enumerate(texts) if _is_unusual(text)}
+        lowered = ["" if i in slow else unicodedata.normalize("NFC", text).lower() for i, text in enumerate(texts)]
+        words = pc.utf8_split_whitespace(pa.array(lowered, pa.string()))
+        coded = words.flatten().dictionary_encode()
+        parts = [[w] if w.isalpha() else find_parts(w) for w in coded.dictionary.to_pylist()]
+        ids = merges.encode_to_numpy("\0".join([*chain.from_iterable(parts), ""]))
+        ends = np.append(0, np.flatnonzero(closes[ids]) + 1)[np.cumsum([0, *map(len, parts)])]
+        found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)).take(coded.indices)
+        packed = found.flatten().to_numpy().astype("<u4").tobytes()
+        stops = (4 * found.offsets.to_numpy().astype(np.int64)[words.offsets.to_numpy()]).tolist()
+        return [slow.get(i, packed[a:b]) for i, (a, b) in enumerate(pairwise(stops))]
 
     return encode
 
 
+def texts_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
+    """Texts to their token ids (little-endian unsigned 32-bit) for a BPE file with word ends.
+
+    Gives the ids of ``Tokenizer.encode``, several times as fast: the
+    file's merges run in tiktoken with a mark byte for the end of a word,
+    once for each different word of the texts.
+    """
+    with open(path, encoding="utf-8") as file:
+        return _encoder(file.read())
+
+
+def word_encoder(path: str) -> Callable[[str], bytes]:
+    """``texts_encoder`` for one text at a time."""
+    encode = texts_encoder(path)
+    return lambda text: encode([text])[0]
+
+
+def text_blocks(batch: pa.RecordBatch, block_bytes: int = _BLOCK_BYTES) -> list[pa.RecordBatch]:
+    """The rows ``(doc_id, text)`` of a batch in blocks of at most ``block_bytes`` of text and one text more."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // block_bytes)) + 1
+    return [batch.slice(a, b - a) for a, b in pairwise([0, *edges.tolist(), batch.num_rows])]
+
+
 def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Pieces of each document: full windows, then what remains.  A null text counts as empty."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(tokenizer_path)
+        encode = texts_encoder(tokenizer_path)
         end = struct.pack("<I", end_id)
-        for batch in batches:
+        for block in chain.from_iterable(map(text_blocks, batches)):
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encode(text or "") + end
+            encoded = encode([text or "" for text in block.column(1).to_pylist()])
+            for doc_id, ids in zip(block.column(0).to_pylist(), encoded):
+                ids += end
                 total = len(ids) // 4
                 for start in range(0, total, capacity):
                     piece = ids[4 * start : 4 * (start + capacity)]

@@ -3,11 +3,13 @@
 import math
 import random
 import re
+import time
 import unicodedata
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -257,6 +259,36 @@ def test_every_character_gets_the_tokenizers_ids():
             assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_texts_encoded_together_get_the_tokenizers_ids():
+    path = packing.tokenizer_file()
+    tokenizer = Tokenizer.from_file(path)
+    texts = ["", " Don't stop, DON'T  stop\n", "a <|endoftext|> b", " \t", "stop \u0378 H\u0331", "\u00c9t\u00e9, e\u0301te\u0301 42", "\U00010400 x\u00ad"]
+    for some in (texts, texts[:1], []):
+        expected = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in some]
+        assert packing.texts_encoder(path)(some) == expected
+    rows = pa.RecordBatch.from_pydict({"doc_id": range(8), "text": [*texts, None]})
+    for size in (1, 20, 1000):
+        blocks = packing.text_blocks(rows, size)
+        assert pa.Table.from_batches(blocks).equals(pa.Table.from_batches([rows])) and (len(blocks) > 1) == (size < 1000)
+    assert packing.text_blocks(rows.slice(0, 0))[0].num_rows == 0
+
+
+def test_new_words_take_less_time_than_in_the_tokenizer():
+    path = packing.tokenizer_file()
+    encode, tokenizer = packing.word_encoder(path), Tokenizer.from_file(path)
+    ours, theirs = [], []
+    for seed in range(3):
+        pick = random.Random(seed)
+        text = " ".join("".join(pick.choices("abcdefghij", k=12)) + "," for _ in range(20_000))
+        started = time.process_time()
+        encode(text)
+        ours.append(time.process_time() - started)
+        started = time.process_time()
+        tokenizer.encode(text, add_special_tokens=False)
+        theirs.append(time.process_time() - started)
+    assert min(ours) < min(theirs)
+
+
 def test_held_out_quality_labels_are_predicted(spark, sf_mid, docs, none):
     found = quality.quality_scores(spark, sf_mid).where("held_out")
     truth = spark.read.parquet(f"{sf_mid}/labels.parquet").select("doc_id", "quality")
