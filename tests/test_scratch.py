@@ -15,6 +15,20 @@ def tables(spark) -> set[str]:
     return {name for name in os.listdir(folder) if name.startswith("scratch-")}
 
 
+def collect_garbage(spark) -> None:
+    gc.collect()
+    for _ in range(3):
+        spark._jvm.System.gc()
+
+
+@pytest.fixture(autouse=True)
+def settled(spark):
+    """Tables that earlier tests no longer read go before a test counts tables, not during it."""
+    collect_garbage(spark)
+    with temporary_tables():
+        saved(spark.range(1))
+
+
 def test_repeated_jobs_leave_no_tables(spark, sf_small):
     before, counts = tables(spark), set()
     for _ in range(3):
@@ -24,12 +38,6 @@ def test_repeated_jobs_leave_no_tables(spark, sf_small):
     assert tables(spark) == before and len(counts) == 1
 
 
-def collect_garbage(spark) -> None:
-    gc.collect()
-    for _ in range(3):
-        spark._jvm.System.gc()
-
-
 def test_tables_go_once_nothing_reads_them(spark, sf_small):
     collect_garbage(spark)
     saved(spark.range(1))
