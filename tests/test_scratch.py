@@ -2,6 +2,7 @@
 
 import gc
 import os
+import time
 
 import pytest
 
@@ -16,6 +17,7 @@ def tables(spark) -> set[str]:
 
 
 def collect_garbage(spark) -> None:
+    time.sleep(0.2)  # Spark's listeners hold the plan of a query until they have handled its end
     gc.collect()
     for _ in range(3):
         spark._jvm.System.gc()
